@@ -1,0 +1,48 @@
+"""Shared fixtures: one local Spark session and the test-data folder."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import SparkSession
+
+from loglens.session import RECOMMENDED_CONF, ensure_checkpoint_dir
+
+
+@pytest.fixture(scope="session")
+def spark():
+    builder = (
+        SparkSession.builder.master("local[8]")
+        .appName("loglens-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
+    )
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    session = builder.getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="loglens-ckpt-"))
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
+@pytest.fixture(scope="session")
+def sf_small(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf_mid(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
