@@ -63,7 +63,7 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
 
 def format_fixed4(c: Column | str) -> Column:
     """A number with exactly four decimals, e.g. ``0.6092``."""
-    return F.format_number(F.bround(_col(c).cast("double"), 4), "0.0000")
+    return F.call_function("format_number", _col(c).cast("double"), F.lit("0.0000"))
 
 
 def format_metric(c: Column | str) -> Column:

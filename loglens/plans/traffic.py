@@ -198,3 +198,19 @@ def rule_feature_importance(
     """How strongly each feature tracks the rule score per run, written as a table."""
     shares = imp.feature_importance(rule_scored_of(spark, data_dir))
     return written(spark, shares, _out(spark, out_dir, "rule_feature_importance"), ["run_id"])
+
+
+def flagged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clients looked hostile, and when: rule-flagged (run, client, window) rows with their evidence."""
+    features = features_of(spark, data_dir)
+    score = feat.rule_score_column()
+    return features.where(score >= 1.0).select(
+        "run_id",
+        "ip",
+        "window",
+        score.alias("score"),
+        "requests_per_window",
+        "failed_logins",
+        "failed_login_ratio",
+        "error_requests",
+    )
