@@ -58,3 +58,13 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder below the shared work folder, unique to this call."""
     return "/".join([checkpoint_root(spark), "loglens", *parts, uuid.uuid4().hex])
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several later joins (so it is not
+    recomputed for each) and where a lost executor should not force a
+    recomputation from the raw logs.
+    """
+    return df.checkpoint(eager=True)
