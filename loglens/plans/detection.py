@@ -276,3 +276,17 @@ def score_in_sample(
 
 def rule_model_name() -> str:
     return RULE_MODEL
+
+
+def apply_threshold(spark: SparkSession, data_dir: str, model: str = "isolation_forest") -> DataFrame:
+    """In-sample live scores flagged with the tuned threshold of the latest archived comparison.
+
+    The threshold (with its fallback) is one looked-up row joined to every
+    score; only anomalies (``score >= threshold``) are kept.
+    """
+    from loglens.plans.reports import lookup_threshold
+
+    scores = score_in_sample(spark, data_dir, model)
+    threshold = lookup_threshold(spark, data_dir, model).select("threshold", "reason")
+    flagged = scores.crossJoin(threshold).where(F.col("score") >= F.col("threshold"))
+    return flagged.select("run_id", "ip", "window", "model", "score", "threshold", "reason")

@@ -1,0 +1 @@
+"""Live detection on Structured Streaming (file source + ``foreachBatch``)."""
