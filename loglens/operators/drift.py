@@ -33,13 +33,16 @@ def feature_drift(
     keys: Sequence[str] = ("run_id",),
     features: Sequence[str] = FEATURE_COLUMNS,
     baseline_flag: str = "is_train",
+    current_flag: str | None = None,
 ) -> DataFrame:
     """``|mean(current) - mean(baseline)| / std_pop(baseline)`` per run and feature.
 
     A constant baseline feature (min = max) scores the plain absolute
-    difference of means.  Current = every row of the run.
+    difference of means.  Current = every row of the run, or the rows
+    flagged by ``current_flag`` when given.
     """
     base = F.col(baseline_flag)
+    cur = F.lit(True) if current_flag is None else F.col(current_flag)
     aggs = []
     for f in features:
         x = F.col(f).cast("double")
@@ -48,7 +51,7 @@ def feature_drift(
             F.avg(bx).alias(f"bm_{f}"),
             F.stddev_pop(bx).alias(f"bs_{f}"),
             (F.min(bx) == F.max(bx)).alias(f"bc_{f}"),
-            F.avg(x).alias(f"cm_{f}"),
+            F.avg(F.when(cur, x)).alias(f"cm_{f}"),
         ]
     wide = frame.groupBy(*keys).agg(*aggs)
     long = wide.select(*keys, _stack(["bm_", "bs_", "bc_", "cm_"], features))
