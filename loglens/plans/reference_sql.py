@@ -272,3 +272,148 @@ SELECT run_id, feature, baseline_mean, current_mean, baseline_std,
             ELSE abs(current_mean - baseline_mean) / baseline_std END AS score
 FROM agg
 """
+
+
+def _number(col: str) -> str:
+    """DuckDB: trimmed text read as a finite decimal / scientific number, else NULL."""
+    pattern = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return (
+        f"CASE WHEN regexp_full_match(trim(CAST({col} AS VARCHAR)), '{pattern}') "
+        f"THEN CAST(trim(CAST({col} AS VARCHAR)) AS DOUBLE) END"
+    )
+
+
+_RATES = ["precision", "recall", "f1", "accuracy", "roc_auc", "pr_auc", "best_threshold", "best_precision", "best_recall", "best_f1"]
+_COUNTS = [
+    "true_negatives", "false_positives", "false_negatives", "true_positives",
+    "best_true_negatives", "best_false_positives", "best_false_negatives", "best_true_positives", "train_samples",
+]
+_COMPARISON = [
+    "model", "precision", "recall", "f1", "accuracy", "true_negatives", "false_positives", "false_negatives",
+    "true_positives", "roc_auc", "pr_auc", "best_threshold", "best_precision", "best_recall", "best_f1",
+    "best_true_negatives", "best_false_positives", "best_false_negatives", "best_true_positives",
+    "label_source", "evaluation_mode", "train_samples",
+]
+
+
+def _typed_column(c: str) -> str:
+    if c in _RATES:
+        return f"{_number('c.' + c)} AS {c}"
+    if c in _COUNTS:
+        return f"CAST(trunc({_number('c.' + c)}) AS BIGINT) AS {c}"
+    return f"c.{c}"
+
+
+COLLECT_RUNS_SQL = f"""
+SELECT m.scenario, m.run, m.seed, {", ".join(_typed_column(c) for c in _COMPARISON)}
+FROM run_comparisons c JOIN run_manifest m USING (run_id)
+"""
+
+LOAD_RUNS_SQL = f"""
+SELECT scenario, run, seed, model, precision, recall, f1, accuracy, roc_auc, pr_auc, best_f1,
+       coalesce(true_negatives, 0) AS true_negatives, coalesce(false_positives, 0) AS false_positives,
+       coalesce(false_negatives, 0) AS false_negatives, coalesce(true_positives, 0) AS true_positives
+FROM ({COLLECT_RUNS_SQL}) WHERE model IN ('isolation_forest', 'lof', 'ocsvm')
+"""
+
+SCENARIO_STATS_SQL = f"""
+SELECT scenario, model, count(*) AS runs,
+       avg(f1) AS mean_f1, CASE WHEN count(f1) = 1 THEN 0.0 ELSE stddev_samp(f1) END AS std_f1,
+       avg(best_f1) AS mean_best_f1, CASE WHEN count(best_f1) = 1 THEN 0.0 ELSE stddev_samp(best_f1) END AS std_best_f1,
+       avg(roc_auc) AS mean_roc_auc, CASE WHEN count(roc_auc) = 1 THEN 0.0 ELSE stddev_samp(roc_auc) END AS std_roc_auc,
+       avg(pr_auc) AS mean_pr_auc, CASE WHEN count(pr_auc) = 1 THEN 0.0 ELSE stddev_samp(pr_auc) END AS std_pr_auc
+FROM ({LOAD_RUNS_SQL}) GROUP BY scenario, model
+"""
+
+OVERALL_RANKING_SQL = f"""
+WITH s AS (
+  SELECT model, count(*) AS runs,
+         avg(f1) AS mean_f1, stddev_samp(f1) AS std_f1, avg(best_f1) AS mean_best_f1, stddev_samp(best_f1) AS std_best_f1,
+         avg(roc_auc) AS mean_roc_auc, stddev_samp(roc_auc) AS std_roc_auc,
+         avg(pr_auc) AS mean_pr_auc, stddev_samp(pr_auc) AS std_pr_auc
+  FROM ({LOAD_RUNS_SQL}) GROUP BY model
+)
+SELECT CAST(row_number() OVER (ORDER BY mean_f1 DESC NULLS LAST, model) AS INTEGER) AS rank, * FROM s
+"""
+
+CONFUSION_SUMMARY_SQL = f"""
+SELECT scenario, model, avg(true_negatives) AS mean_tn, avg(false_positives) AS mean_fp,
+       avg(false_negatives) AS mean_fn, avg(true_positives) AS mean_tp
+FROM ({LOAD_RUNS_SQL}) GROUP BY scenario, model
+"""
+
+TUNING_GAIN_SQL = f"""
+WITH r AS (
+  SELECT run, model, coalesce(f1, 0.0) AS f1, coalesce(best_f1, f1, 0.0) AS best_f1,
+         coalesce(false_positives, 0) AS fp, coalesce(best_false_positives, false_positives, 0) AS bfp
+  FROM ({COLLECT_RUNS_SQL})
+)
+SELECT run, model, round_even(f1, 4) AS f1, round_even(best_f1, 4) AS best_f1,
+       round_even(CASE WHEN f1 = 0 THEN 0.0 ELSE 100.0 * (best_f1 - f1) / abs(f1) END, 2) AS f1_improvement_pct,
+       fp AS false_positives, bfp AS best_false_positives,
+       round_even(100.0 * (fp - bfp) / greatest(fp, 1), 2) AS fp_reduction_pct
+FROM r
+"""
+
+BATCH_OVERVIEW_SQL = f"""
+WITH r AS ({COLLECT_RUNS_SQL}),
+per AS (SELECT scenario, count(DISTINCT run) AS n FROM r GROUP BY scenario),
+modal AS (SELECT n FROM per GROUP BY n ORDER BY count(*) DESC, n LIMIT 1)
+SELECT (SELECT count(DISTINCT scenario) FROM r) AS scenario_count,
+       (SELECT count(*) FROM (SELECT DISTINCT scenario, run FROM r)) AS total_runs,
+       (SELECT n FROM modal) AS runs_per_scenario,
+       (SELECT count(*) FROM r) AS model_evaluations
+"""
+
+READ_ALERTS_SQL = """
+SELECT id, ip, time_window, requests_per_window, failed_logins, coalesce(model_name, 'unknown') AS model_name, created_at
+FROM anomaly_alerts
+"""
+
+ALERT_TOTALS_SQL = "SELECT count(*) AS alerts, count(DISTINCT ip) AS distinct_ips FROM anomaly_alerts"
+
+ALERTS_PER_IP_SQL = "SELECT ip, count(*) AS alerts FROM anomaly_alerts GROUP BY ip"
+
+ALERTS_PER_WINDOW_SQL = """
+SELECT time_window, time_window - (SELECT min(time_window) FROM anomaly_alerts) AS "offset",
+       'W+' || CAST(time_window - (SELECT min(time_window) FROM anomaly_alerts) AS VARCHAR) AS label,
+       count(*) AS alerts
+FROM anomaly_alerts GROUP BY time_window
+"""
+
+ALERTS_PER_MODEL_SQL = f"SELECT model_name, count(*) AS alerts FROM ({READ_ALERTS_SQL}) GROUP BY model_name"
+
+ALERT_FEATURE_SPACE_SQL = f"""
+SELECT requests_per_window, failed_logins, model_name, count(*) AS alerts
+FROM ({READ_ALERTS_SQL}) GROUP BY requests_per_window, failed_logins, model_name
+"""
+
+ATTACK_INTENSITY_SQL = """
+SELECT 'requests_per_window' AS measure, count(*) AS count, avg(requests_per_window) AS mean,
+       stddev_samp(requests_per_window) AS std, CAST(min(requests_per_window) AS DOUBLE) AS min,
+       quantile_cont(requests_per_window, 0.25) AS p25, quantile_cont(requests_per_window, 0.5) AS p50,
+       quantile_cont(requests_per_window, 0.75) AS p75, CAST(max(requests_per_window) AS DOUBLE) AS max
+FROM anomaly_alerts
+UNION ALL
+SELECT 'failed_logins', count(*), avg(failed_logins), stddev_samp(failed_logins), min(failed_logins),
+       quantile_cont(failed_logins, 0.25), quantile_cont(failed_logins, 0.5),
+       quantile_cont(failed_logins, 0.75), max(failed_logins)
+FROM anomaly_alerts
+"""
+
+DEDUPE_ALERTS_SQL = f"""
+SELECT id, ip, time_window, requests_per_window, failed_logins, model_name, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ip, time_window ORDER BY created_at, id) AS rn
+  FROM ({READ_ALERTS_SQL})
+) WHERE rn = 1
+"""
+
+REQUESTS_TO_ACCESS_LOG_SQL = """
+SELECT run_id, time,
+       CASE WHEN x_forwarded_for IS NOT NULL AND x_forwarded_for <> ''
+            THEN trim(split_part(x_forwarded_for, ',', 1)) ELSE remote_addr END AS ip,
+       path AS endpoint,
+       coalesce(access_status, CASE WHEN status_code < 400 THEN 'ok' ELSE 'error_' || CAST(status_code AS VARCHAR) END) AS status,
+       status_code, method, coalesce(user_agent, 'unknown') AS user_agent
+FROM raw_requests
+"""

@@ -23,11 +23,18 @@ def duck_query(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 9)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
@@ -59,7 +66,7 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, columns=None, rel: float =
     assert len(left) == len(right), f"row count {len(left)} != {len(right)}"
     for a, b in zip(left, right):
         for col, x, y in zip(columns, a, b):
-            if isinstance(x, float) and isinstance(y, (float, int)):
+            if isinstance(x, (float, int)) and isinstance(y, (float, int)) and not isinstance(x, bool):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (col, a, b)
             else:
                 assert x == y, (col, a, b)
