@@ -23,6 +23,7 @@ from loglens.constants import (
 )
 from loglens.operators import evaluation as ev
 from loglens.operators.features import rule_score_column
+from loglens.session import materialize
 
 
 def eligible_rows(frame: DataFrame, keys: Sequence[str], min_rows: int = MIN_EVAL_ROWS) -> DataFrame:
@@ -57,7 +58,7 @@ def rule_run_info(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def rule_evaluation(labelled: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
     """The rule baseline's 22-column comparison row per run."""
-    scored = rule_scored_rows(labelled, keys)
+    scored = materialize(rule_scored_rows(labelled, keys))
     return ev.comparison_rows(scored, rule_run_info(scored, keys), keys)
 
 

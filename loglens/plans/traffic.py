@@ -17,7 +17,7 @@ from loglens.operators import features as feat
 from loglens.operators import importance as imp
 from loglens.operators import labels as lab
 from loglens.plans import offline
-from loglens.session import work_path
+from loglens.session import materialize, work_path
 from loglens.sources.tables import read_table, written
 
 KEYS = ("run_id",)
@@ -48,7 +48,8 @@ def training_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_scored_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offline.rule_scored_rows(labelled_of(spark, data_dir))
+    """Scored rows of the rule detector, computed once: every evaluation output reads them."""
+    return materialize(offline.rule_scored_rows(labelled_of(spark, data_dir)))
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -158,14 +159,14 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """ROC points of the rule detector per run, written partitioned by run."""
-    sweep = ev.threshold_sweep(rule_scored_of(spark, data_dir))
+    sweep = materialize(ev.threshold_sweep(rule_scored_of(spark, data_dir)))
     pts = ev.roc_curve(sweep)
     return written(spark, pts, _out(spark, out_dir, "roc_curve"), ["run_id"])
 
 
 def pr_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Precision-recall points of the rule detector per run, written partitioned by run."""
-    sweep = ev.threshold_sweep(rule_scored_of(spark, data_dir))
+    sweep = materialize(ev.threshold_sweep(rule_scored_of(spark, data_dir)))
     pts = ev.pr_curve(sweep)
     return written(spark, pts, _out(spark, out_dir, "pr_curve"), ["run_id"])
 
@@ -182,7 +183,7 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rule baseline's comparison row per run, written per run, F1 descending."""
-    rows = offline.rule_evaluation(labelled_of(spark, data_dir))
+    rows = offline.rule_evaluation(materialize(labelled_of(spark, data_dir)))
     back = written(spark, rows, _out(spark, out_dir, "rule_evaluation"), ["run_id"])
     return back.orderBy(F.col("f1").desc(), "run_id")
 

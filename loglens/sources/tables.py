@@ -36,4 +36,5 @@ def written(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequenc
     """Write ``df`` as Parquet and return the table read back (its lineage cut)."""
     write_table(df, path, partition_by)
     out = spark.read.parquet(path)
-    return out.select(*df.columns)
+    # Partition columns come back with inferred types; restore the written ones.
+    return out.select(*[out[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
