@@ -36,12 +36,48 @@ def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
     return np.exp(-gamma * np.maximum(d2, 0.0))
 
 
+# Above this many distinct training vectors the kernel matrix is not stored;
+# columns are computed when the solver needs them (memory linear in n).
+DENSE_KERNEL_LIMIT = 4000
+
+
+class _Kernel:
+    """Columns of the RBF kernel matrix, stored densely only for small problems."""
+
+    def __init__(self, x: np.ndarray, gamma: float, dense_limit: int):
+        self.x, self.gamma = x, gamma
+        self.sq = (x * x).sum(1)
+        self.dense = rbf(x, x, gamma) if len(x) <= dense_limit else None
+
+    def column(self, i: int) -> np.ndarray:
+        if self.dense is not None:
+            return self.dense[:, i]
+        d2 = self.sq + self.sq[i] - 2.0 * self.x @ self.x[i]
+        return np.exp(-self.gamma * np.maximum(d2, 0.0))
+
+    def times(self, a: np.ndarray) -> np.ndarray:
+        if self.dense is not None:
+            return self.dense @ a
+        out = np.zeros(len(self.x))
+        nz = np.flatnonzero(a)
+        for start in range(0, len(nz), 1024):
+            idx = nz[start : start + 1024]
+            out += rbf(self.x, self.x[idx], self.gamma) @ a[idx]
+        return out
+
+
 def solve_one_class(
-    x: np.ndarray, w: np.ndarray, nu: float, gamma: float, tol: float = 1e-3, max_iter: int = 1_000_000
+    x: np.ndarray,
+    w: np.ndarray,
+    nu: float,
+    gamma: float,
+    tol: float = 1e-3,
+    max_iter: int = 10_000_000,
+    dense_limit: int = DENSE_KERNEL_LIMIT,
 ) -> tuple[np.ndarray, float]:
     """Multipliers (summed per distinct vector) and ``rho`` of the weighted one-class dual."""
     n_rows = float(w.sum())
-    q = rbf(x, x, gamma)
+    kernel = _Kernel(x, gamma, dense_limit)
     cap = w.astype(float)
     a = np.zeros(len(x))
     remaining = nu * n_rows
@@ -50,7 +86,7 @@ def solve_one_class(
             break
         a[i] = min(cap[i], remaining)
         remaining -= a[i]
-    g = q @ a
+    g = kernel.times(a)
     eps = 1e-12
     for _ in range(max_iter):
         up = a < cap - eps
@@ -63,12 +99,13 @@ def solve_one_class(
         j = int(np.argmax(gj))
         if gj[j] - gi[i] <= tol:
             break
-        curv = q[i, i] + q[j, j] - 2.0 * q[i, j]
+        qi, qj = kernel.column(i), kernel.column(j)
+        curv = qi[i] + qj[j] - 2.0 * qi[j]
         step = (g[j] - g[i]) / max(curv, 1e-12)
         step = min(step, cap[i] - a[i], a[j])
         a[i] += step
         a[j] -= step
-        g += step * (q[:, i] - q[:, j])
+        g += step * (qi - qj)
     free = (a > eps) & (a < cap - eps)
     if free.any():
         rho = float(g[free].mean())

@@ -98,3 +98,13 @@ def test_ocsvm_planted_outlier(spark):
     scores = _by_row(spark, frame, ocsvm_scores(frame, ["run_id"]))
     assert scores[80].y_pred == 1
     assert scores[80].score == max(r.score for r in scores.values())
+
+
+def test_one_class_dual_without_stored_kernel_agrees():
+    rng = np.random.default_rng(13)
+    x = rng.normal(size=(70, 5))
+    w = rng.integers(1, 3, size=70).astype(float)
+    dense = solve_one_class(x, w, 0.3, 0.2)
+    streamed = solve_one_class(x, w, 0.3, 0.2, dense_limit=10)
+    assert streamed[1] == pytest.approx(dense[1], rel=1e-9)
+    assert np.allclose(streamed[0], dense[0])
