@@ -43,83 +43,101 @@ def average_path_length(m: np.ndarray | float) -> np.ndarray:
     return out
 
 
-def grow_tree(sample: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict:
-    """One isolation tree as node arrays (feature -1 marks a leaf; ``value`` = depth + c(size))."""
-    feature, threshold, left, right, value = [], [], [], [], []
-
-    def new_node():
-        feature.append(-1)
-        threshold.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        value.append(0.0)
-        return len(feature) - 1
-
-    root = new_node()
-    stack = [(root, np.arange(len(sample)), 0)]
-    while stack:
-        node, idx, depth = stack.pop()
-        rows = sample[idx]
-        if depth >= max_depth or len(idx) <= 1:
-            value[node] = depth + float(average_path_length(len(idx)))
-            continue
-        lo, hi = rows.min(axis=0), rows.max(axis=0)
-        candidates = np.flatnonzero(hi > lo)
-        if len(candidates) == 0:
-            value[node] = depth + float(average_path_length(len(idx)))
-            continue
-        f = int(candidates[rng.integers(len(candidates))])
-        cut = float(rng.uniform(lo[f], hi[f]))
-        go_left = rows[:, f] <= cut
-        if go_left.all() or not go_left.any():
-            cut = float(lo[f])
-            go_left = rows[:, f] <= cut
-        feature[node], threshold[node] = f, cut
-        left_node, right_node = new_node(), new_node()
-        left[node], right[node] = left_node, right_node
-        stack.append((left_node, idx[go_left], depth + 1))
-        stack.append((right_node, idx[~go_left], depth + 1))
-    return {
-        "feature": feature,
-        "threshold": threshold,
-        "left": left,
-        "right": right,
-        "value": value,
-    }
-
-
-def path_lengths(x: np.ndarray, tree: dict) -> np.ndarray:
-    """Path length of every row of ``x`` through one tree."""
-    feature = np.asarray(tree["feature"], dtype=np.int64)
-    threshold = np.asarray(tree["threshold"], dtype=float)
-    left = np.asarray(tree["left"], dtype=np.int64)
-    right = np.asarray(tree["right"], dtype=np.int64)
-    value = np.asarray(tree["value"], dtype=float)
-    node = np.zeros(len(x), dtype=np.int64)
-    active = feature[node] >= 0
-    while active.any():
-        rows = np.flatnonzero(active)
-        f = feature[node[rows]]
-        go_left = x[rows, f] <= threshold[node[rows]]
-        node[rows] = np.where(go_left, left[node[rows]], right[node[rows]])
-        active = feature[node] >= 0
-    return value[node]
-
-
-def _fit_schema(keys: Sequence[str], key_types: dict) -> str:
-    cols = [f"{k} {key_types[k]}" for k in keys]
-    return ", ".join(
-        cols
-        + [
-            "tree int",
-            "psi long",
-            "feature array<int>",
-            "threshold array<double>",
-            "left array<int>",
-            "right array<int>",
-            "value array<double>",
-        ]
-    )
+def grow_forest(samples: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict:
+    """Grow every tree of a forest together, one depth level per step.
+
+    ``samples`` has shape (trees, psi, features): each tree's own sample.
+    Nodes of all trees share one id space (tree t's root is node t); the
+    nodes of each level get consecutive ids.  At each level every open node
+    picks a uniformly random feature that is not constant in it and a
+    uniform cut between that feature's minimum and maximum; rows at or below
+    the cut go left.  A node becomes a leaf at the depth limit, with one row
+    or fewer, or when all its features are constant; its value is
+    ``depth + c(rows)``.
+    """
+    trees, psi, dims = samples.shape
+    x = samples.reshape(trees * psi, dims)
+    node_of = np.repeat(np.arange(trees), psi)
+    parts: dict[str, list[np.ndarray]] = {k: [] for k in ("feature", "threshold", "left", "right", "value")}
+    level_start, count = 0, trees
+    for depth in range(max_depth + 1):
+        if count == 0:
+            break
+        local_all = node_of - level_start
+        rows = np.flatnonzero((node_of >= 0) & (local_all >= 0) & (local_all < count))
+        local = local_all[rows]
+        sizes = np.bincount(local, minlength=count)
+        order = rows[np.argsort(local, kind="stable")]
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        filled = sizes > 0
+        lo = np.zeros((count, dims))
+        hi = np.zeros((count, dims))
+        if filled.any():
+            lo[filled] = np.minimum.reduceat(x[order], starts[filled], axis=0)
+            hi[filled] = np.maximum.reduceat(x[order], starts[filled], axis=0)
+        candidates = hi > lo
+        split = (sizes > 1) & candidates.any(axis=1) & (depth < max_depth)
+        # A uniformly random non-constant feature per node, then a uniform cut.
+        draw = rng.random((count, dims))
+        draw[~candidates] = -1.0
+        f = np.argmax(draw, axis=1)
+        span_lo = lo[np.arange(count), f]
+        span_hi = hi[np.arange(count), f]
+        cut = span_lo + rng.random(count) * (span_hi - span_lo)
+        go_left = x[rows, f[local]] <= cut[local]
+        left_n = np.bincount(local, weights=go_left.astype(float), minlength=count)
+        # Rounding can leave every row on one side; then cut at the minimum instead.
+        cut = np.where(split & ((left_n == 0) | (left_n == sizes)), span_lo, cut)
+        go_left = x[rows, f[local]] <= cut[local]
+        next_id = level_start + count
+        k = np.cumsum(split) - 1
+        child_left = np.where(split, next_id + 2 * k, -1)
+        child_right = np.where(split, next_id + 2 * k + 1, -1)
+        parts["feature"].append(np.where(split, f, -1))
+        parts["threshold"].append(np.where(split, cut, 0.0))
+        parts["left"].append(child_left)
+        parts["right"].append(child_right)
+        parts["value"].append(np.where(split, 0.0, depth + average_path_length(sizes.astype(float))))
+        moving = split[local]
+        node_of[rows[moving]] = np.where(
+            go_left[moving], child_left[local[moving]], child_right[local[moving]]
+        )
+        node_of[rows[~moving]] = -1
+        level_start, count = next_id, int(2 * split.sum())
+    out = {k: np.concatenate(v) for k, v in parts.items()}
+    out["trees"] = trees
+    return out
+
+
+def forest_path_lengths(x: np.ndarray, forest: dict) -> np.ndarray:
+    """Mean path length of every row of ``x`` over all trees of a forest."""
+    feature = np.asarray(forest["feature"], dtype=np.int64)
+    threshold = np.asarray(forest["threshold"], dtype=float)
+    left = np.asarray(forest["left"], dtype=np.int64)
+    right = np.asarray(forest["right"], dtype=np.int64)
+    value = np.asarray(forest["value"], dtype=float)
+    trees = int(forest["trees"])
+    node = np.tile(np.arange(trees), (len(x), 1))
+    rows = np.arange(len(x))[:, None]
+    while True:
+        f = feature[node]
+        active = f >= 0
+        if not active.any():
+            break
+        go_left = x[np.broadcast_to(rows, node.shape), np.where(active, f, 0)] <= threshold[node]
+        node = np.where(active, np.where(go_left, left[node], right[node]), node)
+    return value[node].mean(axis=1)
+
+
+FOREST_SCHEMA = [
+    "psi long",
+    "trees int",
+    "feature array<long>",
+    "threshold array<double>",
+    "left array<long>",
+    "right array<long>",
+    "value array<double>",
+]
 
 
 def fit_isolation_forest(
@@ -134,7 +152,7 @@ def fit_isolation_forest(
     features: Sequence[str] = FEATURE_COLUMNS,
     row_keys: Sequence[str] = ("ip", "window"),
 ) -> DataFrame:
-    """Fit one forest per run on its training rows; one output row per (run, tree)."""
+    """Fit one forest per run on its training rows; one output row per run with the node arrays."""
     keys = list(keys)
     train = frame.where(F.col(train_flag))
     sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -155,29 +173,35 @@ def fit_isolation_forest(
     )
     key_types = {k: frame.schema[k].dataType.simpleString() for k in keys}
     feats = list(features)
+    schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + FOREST_SCHEMA)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_rid", kind="mergesort")
         x = pdf[feats].to_numpy(dtype=float)
         n = int(pdf["_n"].iloc[0])
         psi = int(min(max_samples, n))
+        take = min(psi, len(x))
         depth = int(math.ceil(math.log2(max(psi, 2))))
         key_vals = [pdf[k].iloc[0] for k in keys]
-        base = [seed, zlib.crc32("|".join(str(v) for v in key_vals).encode("utf-8"))]
-        out = []
-        for t in range(trees):
-            rng = np.random.default_rng([*base, t])
-            take = min(psi, len(x))
-            if bootstrap:
-                idx = rng.integers(0, len(x), size=psi)
-            else:
-                idx = rng.choice(len(x), size=take, replace=False)
-            tree = grow_tree(x[idx], rng, depth)
-            out.append([*key_vals, t, psi, tree["feature"], tree["threshold"], tree["left"], tree["right"], tree["value"]])
-        cols = [*keys, "tree", "psi", "feature", "threshold", "left", "right", "value"]
-        return pd.DataFrame(out, columns=cols)
-
-    return pool.groupBy(*keys).applyInPandas(fit, _fit_schema(keys, key_types))
+        rng = np.random.default_rng([seed, zlib.crc32("|".join(str(v) for v in key_vals).encode("utf-8"))])
+        if bootstrap:
+            idx = rng.integers(0, len(x), size=(trees, psi))
+        else:
+            idx = np.stack([rng.choice(len(x), size=take, replace=False) for _ in range(trees)])
+        forest = grow_forest(x[idx], rng, depth)
+        row = {k: v for k, v in zip(keys, key_vals)}
+        row.update(
+            psi=psi,
+            trees=trees,
+            feature=forest["feature"].tolist(),
+            threshold=forest["threshold"].tolist(),
+            left=forest["left"].tolist(),
+            right=forest["right"].tolist(),
+            value=forest["value"].tolist(),
+        )
+        return pd.DataFrame([row])
+
+    return pool.groupBy(*keys).applyInPandas(fit, schema)
 
 
 def score_vectors(vectors: DataFrame, forest: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
@@ -191,14 +215,14 @@ def score_vectors(vectors: DataFrame, forest: DataFrame, keys: Sequence[str] = (
         if vpdf.empty or mpdf.empty:
             return pd.DataFrame(columns=[*keys, "vid", "raw"])
         x = np.stack(vpdf["x"].to_numpy()).astype(float)
-        total = np.zeros(len(x))
-        for tree in mpdf.itertuples(index=False):
-            total += path_lengths(x, tree._asdict())
-        psi = float(mpdf["psi"].iloc[0])
-        mean = total / len(mpdf)
-        raw = np.power(2.0, -mean / float(average_path_length(psi)) if psi > 1 else -mean)
+        model = mpdf.iloc[0]
+        mean = np.zeros(len(x))
+        for start in range(0, len(x), 4096):
+            mean[start : start + 4096] = forest_path_lengths(x[start : start + 4096], model)
+        psi = float(model["psi"])
+        norm = float(average_path_length(psi)) if psi > 1 else 1.0
         out = vpdf[[*keys, "vid"]].copy()
-        out["raw"] = raw
+        out["raw"] = np.power(2.0, -mean / norm)
         return out
 
     g = [*keys, "salt"]
