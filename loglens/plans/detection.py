@@ -20,7 +20,6 @@ from loglens.constants import (
     MAIN_MODELS,
     MIN_ONLINE_ROWS,
     MODE_IN_SAMPLE,
-    RULE_MODEL,
     WINDOW_SIZE,
 )
 from loglens.operators import evaluation as ev
@@ -274,10 +273,6 @@ def score_in_sample(
     return rows_with_scores(frame, vs, model, ["run_id"]).drop("y_true")
 
 
-def rule_model_name() -> str:
-    return RULE_MODEL
-
-
 def apply_threshold(spark: SparkSession, data_dir: str, model: str = "isolation_forest") -> DataFrame:
     """In-sample live scores flagged with the tuned threshold of the latest archived comparison.
 
