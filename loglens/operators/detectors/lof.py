@@ -47,14 +47,17 @@ def weighted_knn(
     train: DataFrame,
     keys: Sequence[str],
     k_col: str = "k",
-    exclude_self: bool = False,
     block: int = BLOCK,
 ) -> DataFrame:
-    """Exact weighted k nearest training vectors of each query vector.
-
-    ``queries``: keys, ``vid``, ``x``.  ``train``: keys, ``vid``, ``x``,
-    ``w`` (rows per vector), ``k_col``.  Returns keys, ``qid``, ``tid``,
-    ``dist`` and ``used`` (weight taken from that neighbour; they sum to k).
+    """Exact weighted k nearest training vectors of each query vector, in one pass.
+
+    ``queries``: keys, ``vid``, ``x``, ``fit`` (true for training vectors).
+    ``train``: keys, ``vid``, ``x``, ``w`` (rows per vector), ``k_col``.
+    Returns keys, ``mode``, ``qid``, ``tid``, ``dist`` and ``used`` (weight
+    taken from that neighbour; they sum to k).  Mode 0 lists every query's
+    neighbours with full weights (a training row finds itself); mode 1, for
+    training vectors only, lists them with the query's own weight one lower
+    (a row is not its own neighbour).  Both come from one distance ordering.
     """
     keys = list(keys)
     qn = _blocks(queries, keys, "q", block)
@@ -64,7 +67,7 @@ def weighted_knn(
         queries.join(nb, keys)
         .withColumn("qb", F.pmod(F.col("vid"), F.col("_q_n")).cast("int"))
         .withColumn("tb", F.explode(F.sequence(F.lit(0), F.col("_t_n") - 1)))
-        .select(*keys, "qb", "tb", "vid", "x")
+        .select(*keys, "qb", "tb", "vid", "x", "fit")
     )
     t = (
         train.join(nb, keys)
@@ -82,11 +85,12 @@ def weighted_knn(
     )
     key_types = {k: queries.schema[k].dataType.simpleString() for k in keys}
     schema = ", ".join(
-        [f"{k} {key_types[k]}" for k in keys] + ["qid long", "tid long", "dist double", "used double"]
+        [f"{k} {key_types[k]}" for k in keys]
+        + ["mode int", "qid long", "tid long", "dist double", "used double"]
     )
 
     def local(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        cols = [*keys, "qid", "tid", "dist", "used"]
+        cols = [*keys, "mode", "qid", "tid", "dist", "used"]
         if qpdf.empty or tpdf.empty:
             return pd.DataFrame(columns=cols)
         k = float(tpdf["t_k"].iloc[0])
@@ -95,50 +99,46 @@ def weighted_knn(
         tid = tpdf["t_vid"].to_numpy(dtype=np.int64)
         tw = tpdf["t_w"].to_numpy(dtype=float)
         qid = qpdf["vid"].to_numpy(dtype=np.int64)
+        fit = qpdf["fit"].to_numpy(dtype=bool)
         d2 = (qx * qx).sum(1)[:, None] + (tx * tx).sum(1)[None, :] - 2.0 * qx @ tx.T
         dist = np.sqrt(np.maximum(d2, 0.0))
         same = qid[:, None] == tid[None, :]
         dist = np.where(same, 0.0, dist)
-        weights = np.broadcast_to(tw, dist.shape).copy()
-        if exclude_self:
-            weights = np.where(same, weights - 1.0, weights)
-        out_q, out_t, out_d, out_u = [], [], [], []
+        out = {"mode": [], "qid": [], "tid": [], "dist": [], "used": []}
+
+        def emit(mode, i, order, weights):
+            keep = weights > 0
+            order, weights = order[keep], weights[keep]
+            before = np.cumsum(weights) - weights
+            take = before < k
+            order, weights, before = order[take], weights[take], before[take]
+            out["mode"].append(np.full(len(order), mode, dtype=np.int32))
+            out["qid"].append(np.full(len(order), qid[i]))
+            out["tid"].append(tid[order])
+            out["dist"].append(dist[i, order])
+            out["used"].append(np.minimum(weights, k - before))
+
         for i in range(len(qid)):
             order = np.lexsort((tid, dist[i]))
-            wi = weights[i, order]
-            keep = wi > 0
-            order, wi = order[keep], wi[keep]
-            cum = np.cumsum(wi)
-            before = cum - wi
-            take = before < k
-            order, wi, before = order[take], wi[take], before[take]
-            used = np.minimum(wi, k - before)
-            out_q.append(np.full(len(order), qid[i]))
-            out_t.append(tid[order])
-            out_d.append(dist[i, order])
-            out_u.append(used)
-        out = pd.DataFrame(
-            {
-                "qid": np.concatenate(out_q),
-                "tid": np.concatenate(out_t),
-                "dist": np.concatenate(out_d),
-                "used": np.concatenate(out_u),
-            }
-        )
+            emit(0, i, order, tw[order])
+            if fit[i]:
+                emit(1, i, order, tw[order] - same[i, order])
+        frame = pd.DataFrame({c: np.concatenate(v) for c, v in out.items()})
         for kname in keys:
-            out[kname] = qpdf[kname].iloc[0]
-        return out[cols]
+            frame[kname] = qpdf[kname].iloc[0]
+        return frame[cols]
 
     # The training side is renamed so both sides of the co-group resolve unambiguously.
     g = [*keys, "qb", "tb"]
     tg = [*[f"t_{k}" for k in keys], "t_qb", "t_tb"]
     cands = q.groupBy(*g).cogroup(t.groupBy(*tg)).applyInPandas(local, schema)
     kk = train.select(*keys, k_col).distinct()
-    w = Window.partitionBy(*keys, "qid").orderBy("dist", "tid").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*keys, "mode", "qid").orderBy("dist", "tid").rowsBetween(Window.unboundedPreceding, 0)
     merged = cands.join(kk, keys).withColumn("_cum", F.sum("used").over(w))
     merged = merged.withColumn("_before", F.col("_cum") - F.col("used")).where(F.col("_before") < F.col(k_col))
     return merged.select(
         *keys,
+        "mode",
         "qid",
         "tid",
         "dist",
@@ -166,10 +166,12 @@ def lof_scores(
         .join(n_train, keys)
         .select(*keys, "vid", "x", F.col("train_weight").cast("double").alias("w"), k.alias("k"))
     )
-    # Fit pass: training vectors against the training set, excluding themselves.
-    fit_nn = materialize(
-        weighted_knn(train.select(*keys, "vid", "x"), train, keys, exclude_self=True, block=block)
-    )
+    # One neighbour pass: every vector against the training set; training
+    # vectors also get their list without themselves (the fit).
+    queries = vectors.select(*keys, "vid", "x", (F.col("train_weight") > 0).alias("fit"))
+    nn = materialize(weighted_knn(queries, train, keys, block=block))
+    fit_nn = nn.where(F.col("mode") == 1).drop("mode")
+    score_nn = nn.where(F.col("mode") == 0).drop("mode")
     kdist = fit_nn.groupBy(*keys, "qid").agg(F.max("dist").alias("kdist")).withColumnRenamed("qid", "tid")
     kk = train.select(*keys, "k").distinct()
 
@@ -204,10 +206,6 @@ def lof_scores(
         .groupBy(*keys)
         .agg(F.percentile("raw", F.lit(1.0 - contamination), F.col("train_weight")).alias("offset"))
     )
-    # Scoring pass: every vector of the run against the full training set.
-    score_nn = materialize(
-        weighted_knn(vectors.select(*keys, "vid", "x"), train, keys, exclude_self=False, block=block)
-    )
     raw = lof_of(score_nn, lrd_of(score_nn))
     return raw.join(offsets, keys).select(
         *keys,
