@@ -39,12 +39,25 @@ def targets_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.label_targets(traffic_labels(spark, data_dir))
 
 
+def inputs_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Window features and label targets, each computed once.
+
+    Labelling derives several tables from both (attack pairs, attack and
+    normal windows, per-run flags); checkpointing them keeps every
+    derivation reading these small tables instead of re-aggregating the raw
+    access and label logs.
+    """
+    return materialize(features_of(spark, data_dir)), materialize(targets_of(spark, data_dir))
+
+
 def labelled_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lab.labelled_features(features_of(spark, data_dir), targets_of(spark, data_dir))
+    features, targets = inputs_of(spark, data_dir)
+    return lab.labelled_features(features, targets)
 
 
 def training_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lab.training_frame(labelled_of(spark, data_dir), targets_of(spark, data_dir))
+    features, targets = inputs_of(spark, data_dir)
+    return lab.training_frame(lab.labelled_features(features, targets), targets)
 
 
 def rule_scored_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +117,7 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warmup_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of the normal warm-up before each run's first attack window."""
-    return lab.warmup_baseline(features_of(spark, data_dir), targets_of(spark, data_dir))
+    return lab.warmup_baseline(*inputs_of(spark, data_dir))
 
 
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
