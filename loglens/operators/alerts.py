@@ -31,7 +31,8 @@ def alerts_per_ip(alerts: DataFrame) -> DataFrame:
 def alerts_per_window(alerts: DataFrame) -> DataFrame:
     """Alert timeline: count per window with its offset from the first alerted window."""
     counts = alerts.groupBy("time_window").agg(F.count(F.lit(1)).cast("long").alias("alerts"))
-    first = alerts.agg(F.min("time_window").alias("_first"))
+    # The first window comes from the (much smaller) per-window counts.
+    first = counts.agg(F.min("time_window").alias("_first"))
     offset = (F.col("time_window") - F.col("_first")).cast("long")
     return (
         counts.crossJoin(first)

@@ -292,9 +292,11 @@ def interpolate_curves(curves: DataFrame, grid_points: int = CURVE_GRID_POINTS)
     """Resample each (run_id, model, curve) onto x = i / (grid_points - 1).
 
     Per distinct x the largest y is kept; the curve is extended flat to x = 0
-    and x = 1; grid values interpolate linearly inside each segment.  Every
-    segment lists the grid indexes it covers with ``sequence``, so no join
-    against the grid is needed.
+    and x = 1; grid values interpolate linearly inside each segment.  One
+    read of the points: a window over each curve pairs every point with the
+    next, the flat ends hang off the first and last points, and every
+    segment lists the grid indexes it covers with ``sequence`` (no join
+    against the grid).
     """
     steps = grid_points - 1
     key = ["run_id", "model", "curve"]
@@ -303,29 +305,40 @@ def interpolate_curves(curves: DataFrame, grid_points: int = CURVE_GRID_POINTS)
         .groupBy(*key, "x")
         .agg(F.max("y").alias("y"))
     )
-    ends = pts.groupBy(*key).agg(
-        F.min_by("y", "x").alias("_y_lo"), F.min("x").alias("_x_lo"),
-        F.max_by("y", "x").alias("_y_hi"), F.max("x").alias("_x_hi"),
+    w = Window.partitionBy(*key).orderBy("x")
+    paired = pts.select(
+        *key,
+        "x",
+        "y",
+        F.lead("x").over(w).alias("nx"),
+        F.lead("y").over(w).alias("ny"),
+        (F.row_number().over(w) == 1).alias("first"),
     )
-    extra = ends.where(F.col("_x_lo") > 0).select(*key, F.lit(0.0).alias("x"), F.col("_y_lo").alias("y")).unionByName(
-        ends.where(F.col("_x_hi") < 1).select(*key, F.lit(1.0).alias("x"), F.col("_y_hi").alias("y"))
+
+    def seg(x0, y0, x1, y1):
+        return F.struct(x0.alias("x0"), y0.alias("y0"), x1.alias("x1"), y1.alias("y1"))
+
+    x, y, nx, ny = F.col("x"), F.col("y"), F.col("nx"), F.col("ny")
+    none = F.lit(None).cast("double")
+    head = F.when(F.col("first") & (x > 0), F.array(seg(F.lit(0.0), y, x, y))).otherwise(
+        F.array().cast("array<struct<x0:double,y0:double,x1:double,y1:double>>")
     )
-    allp = pts.unionByName(extra)
-    w = Window.partitionBy(*key).orderBy("x")
-    seg = allp.select(
-        *key, F.col("x").alias("x0"), F.col("y").alias("y0"),
-        F.lead("x").over(w).alias("x1"), F.lead("y").over(w).alias("y1"),
+    body = F.when(
+        nx.isNotNull(), F.array(seg(x, y, nx, ny))
+    ).when(x < 1, F.array(seg(x, y, F.lit(1.0), y), seg(F.lit(1.0), y, none, none))).otherwise(
+        F.array(seg(x, y, none, none))
     )
+    segs = paired.select(*key, F.inline(F.concat(head, body)))
     lo = F.greatest(F.floor(F.col("x0") * steps) - 1, F.lit(0)).cast("int")
     hi_x = F.coalesce(F.col("x1"), F.col("x0"))
     hi = F.least(F.ceil(hi_x * steps) + 1, F.lit(steps)).cast("int")
-    cand = seg.select(*key, "x0", "y0", "x1", "y1", F.explode(F.sequence(lo, hi)).alias("grid_index"))
+    cand = segs.select(*key, "x0", "y0", "x1", "y1", F.explode(F.sequence(lo, hi)).alias("grid_index"))
     g = F.col("grid_index") / F.lit(float(steps))
     inside = F.when(F.col("x1").isNull(), g == F.col("x0")).otherwise((g >= F.col("x0")) & (g < F.col("x1")))
-    y = F.when(g == F.col("x0"), F.col("y0")).otherwise(
+    value = F.when(g == F.col("x0"), F.col("y0")).otherwise(
         (F.col("y1") - F.col("y0")) / (F.col("x1") - F.col("x0")) * (g - F.col("x0")) + F.col("y0")
     )
-    return cand.where(inside).select(*key, F.col("grid_index").cast("int"), g.alias("x"), y.alias("y"))
+    return cand.where(inside).select(*key, F.col("grid_index").cast("int"), g.alias("x"), value.alias("y"))
 
 
 def average_curves(grid: DataFrame, runs: DataFrame) -> DataFrame:
