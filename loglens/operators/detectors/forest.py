@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from loglens.constants import CONTAMINATION, FEATURE_COLUMNS
 from loglens.session import materialize
 from loglens.operators.detectors.vectors import distinct_vectors, salted, uniform_hash
+from loglens.operators.ordered import weighted_quantile
 
 EULER_GAMMA = 0.5772156649
 
@@ -239,9 +240,7 @@ def contamination_offsets(
     """Per run, the ``1 - contamination`` quantile (linear) of training rows' raw scores."""
     keys = list(keys)
     train = raw.join(vectors.select(*keys, "vid", weight_col), [*keys, "vid"]).where(F.col(weight_col) > 0)
-    return train.groupBy(*keys).agg(
-        F.percentile(F.col("raw"), F.lit(1.0 - contamination), F.col(weight_col)).alias("offset")
-    )
+    return weighted_quantile(train, keys, "raw", weight_col, 1.0 - contamination, "offset")
 
 
 def isolation_forest_scores(

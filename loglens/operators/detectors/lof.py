@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from loglens.constants import CONTAMINATION, FEATURE_COLUMNS
 from loglens.operators.detectors.vectors import distinct_vectors
+from loglens.operators.ordered import weighted_quantile
 from loglens.session import materialize
 
 BLOCK = 2048
@@ -201,10 +202,13 @@ def lof_scores(
         )
 
     train_lof = lof_of(fit_nn, lrd_of(fit_nn))
-    offsets = (
-        train_lof.join(vectors.select(*keys, "vid", "train_weight"), [*keys, "vid"])
-        .groupBy(*keys)
-        .agg(F.percentile("raw", F.lit(1.0 - contamination), F.col("train_weight")).alias("offset"))
+    offsets = weighted_quantile(
+        train_lof.join(vectors.select(*keys, "vid", "train_weight"), [*keys, "vid"]),
+        keys,
+        "raw",
+        "train_weight",
+        1.0 - contamination,
+        "offset",
     )
     raw = lof_of(score_nn, lrd_of(score_nn))
     return raw.join(offsets, keys).select(

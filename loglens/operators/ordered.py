@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# A key with more rows than this per bucket gets more buckets, so one
+# (key, bucket) window never grows with the key.
+ROWS_PER_BUCKET = 1 << 20
 
 
 def _monotone(c: Column) -> Column:
@@ -37,22 +40,27 @@ def running_totals(
     ``order_col`` must be unique within each key.  Buckets come from
     ``bucket_col`` when given (any expression non-decreasing in the order),
     else from equal-width bands of a squashed ``order_col`` between the key's
-    minimum and maximum, which is deterministic on re-execution.
+    minimum and maximum, which is deterministic on re-execution.  A key gets
+    at least ``buckets`` bands and one more per ``ROWS_PER_BUCKET`` rows.
     """
     keys = list(keys)
     value = F.col(order_col).cast("double")
     if bucket_col is None:
         bounds = df.groupBy(*keys).agg(
-            F.min(_monotone(value)).alias("_lo"), F.max(_monotone(value)).alias("_hi")
+            F.min(_monotone(value)).alias("_lo"),
+            F.max(_monotone(value)).alias("_hi"),
+            F.greatest(
+                F.lit(buckets), F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_BUCKET))
+            ).cast("long").alias("_nb"),
         )
         band = F.when(
             F.col("_hi") > F.col("_lo"),
             F.floor(
-                (_monotone(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets
+                (_monotone(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.col("_nb")
             ),
         ).otherwise(F.lit(0))
-        bucket = F.least(band, F.lit(buckets - 1)).cast("long")
-        staged = df.join(bounds, keys).withColumn("_bucket", bucket).drop("_lo", "_hi")
+        bucket = F.least(band, F.col("_nb") - 1).cast("long")
+        staged = df.join(bounds, keys).withColumn("_bucket", bucket).drop("_lo", "_hi", "_nb")
     else:
         staged = df.withColumn("_bucket", bucket_col.cast("long"))
     if descending:
@@ -125,3 +133,50 @@ def running_max_before(
         "prev_max", F.greatest(F.col("_carry"), F.max(value_col).over(inside))
     )
     return out.drop("_block", "_carry")
+
+
+def weighted_quantile(
+    df: DataFrame,
+    keys: Sequence[str],
+    value_col: str,
+    weight_col: str,
+    q: float,
+    out_col: str = "quantile",
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Per key, the ``q`` quantile of ``value_col`` with integer row counts ``weight_col``.
+
+    Same definition as Spark's ``percentile(value, q, weight)``: each value
+    counts ``weight`` times, the position is ``q * (n - 1)`` over the sorted
+    rows, and a position between two rows interpolates linearly.  Spark's
+    aggregate keeps every distinct value of a key in one buffer; here values
+    are summed per (key, value), ranked with :func:`running_totals`, and the
+    two rows around the position are picked by a filter, so no task holds a
+    whole key.  Null values and non-positive weights are ignored.
+    """
+    keys = list(keys)
+    counts = (
+        df.where(F.col(value_col).isNotNull() & (F.col(weight_col) > 0))
+        .groupBy(*keys, F.col(value_col).cast("double").alias("_v"))
+        .agg(F.sum(F.col(weight_col).cast("long")).alias("_w"))
+    )
+    ranked = running_totals(counts, keys, "_v", ["_w"], buckets=buckets)
+    totals = counts.groupBy(*keys).agg(F.sum("_w").alias("_n"))
+    pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
+    targets = totals.select(
+        *keys, pos.alias("_pos"), F.floor(pos).alias("_lo"), F.ceil(pos).alias("_hi")
+    )
+    # Row r (0-based) of the expanded order is the value whose running count
+    # first exceeds r.
+    def hit(r: str) -> Column:
+        return (F.col("cum__w") - F.col("_w") <= F.col(r)) & (F.col(r) < F.col("cum__w"))
+
+    picked = ranked.join(targets, keys).where(hit("_lo") | hit("_hi"))
+    ends = picked.groupBy(*keys, "_pos", "_lo", "_hi").agg(
+        F.max(F.when(hit("_lo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(hit("_hi"), F.col("_v"))).alias("_vhi"),
+    )
+    value = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
+        (F.col("_hi") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi")
+    )
+    return ends.select(*keys, value.alias(out_col))
