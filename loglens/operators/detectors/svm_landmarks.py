@@ -1,0 +1,229 @@
+"""Scale path of the one-class SVM: Nyström landmarks and a distributed Frank-Wolfe solve.
+
+A run with more distinct training vectors than one task should hold is not
+solved exactly.  Its kernel is approximated through ``m`` landmark vectors
+(Williams and Seeger, NIPS 2000): ``phi(x) = K(x, L) U diag(lambda)^-1/2``
+from the eigen-decomposition ``K(L, L) = U diag(lambda) U'``, so that
+``phi(x) . phi(y)`` stands for ``K(x, y)``, exactly so when every training
+vector is a landmark.  The weighted dual
+
+    minimise  |sum_i a_i phi_i|^2 / 2   subject to  0 <= a_i <= w_i,  sum(a) = nu * n
+
+is then solved by Frank-Wolfe (Frank and Wolfe, 1956) with exact line
+search.  The only state is the primal point ``v = sum_i a_i phi_i``, one
+value per landmark coordinate, kept as a small table on the executors.
+Each step:
+
+* gradients ``g_i = phi_i . v`` of every distinct training vector;
+* the linear minimiser fills ``nu * n`` of weight in increasing ``g`` order,
+  ranked with bucketed running totals, so no task holds a whole run;
+* its primal point ``s = sum_i fill_i phi_i`` is summed per coordinate by a
+  grouped aggregate with map-side combining;
+* ``v += t (s - v)`` with ``t = clip(v.(v - s) / |s - v|^2, 0, 1)``.
+
+The duality gap ``v.(v - s)`` bounds the distance to the optimum; steps stop
+once it is below ``tol * |v|^2`` in every run.  ``rho`` is the gradient at
+which the last fill crosses ``nu * n``, and a vector scores
+``rho - phi(x) . v``, on the same scale as the exact solver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglens.operators.detectors.vectors import salted, uniform_hash
+from loglens.operators.ordered import running_totals
+from loglens.session import materialize
+
+# Landmarks per run: the kernel map and the solver state have this many coordinates.
+LANDMARKS = 512
+LANDMARK_SEED = 7
+MAX_STEPS = 50
+GAP_TOLERANCE = 1e-4
+
+
+def _rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
+    d2 = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
+    return np.exp(-gamma * np.maximum(d2, 0.0))
+
+
+def _key_schema(df: DataFrame, keys: list[str]) -> list[str]:
+    return [f"{k} {df.schema[k].dataType.simpleString()}" for k in keys]
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+
+
+def kernel_gamma(train: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per run, ``1 / (d * variance of all training cells)`` (1 when the variance is 0), by one aggregate."""
+    keys = list(keys)
+    w = F.col("train_weight").cast("double")
+    row_sum = F.aggregate("z", F.lit(0.0), lambda acc, v: acc + v)
+    row_sq = F.aggregate("z", F.lit(0.0), lambda acc, v: acc + v * v)
+    stats = train.groupBy(*keys).agg(
+        F.sum(w * row_sum).alias("_s1"),
+        F.sum(w * row_sq).alias("_s2"),
+        F.sum(w * F.size("z")).alias("_cells"),
+        F.sum(w).alias("_w"),
+    )
+    mean = F.col("_s1") / F.col("_cells")
+    var = F.col("_s2") / F.col("_cells") - mean * mean
+    dims = F.col("_cells") / F.col("_w")
+    return stats.select(
+        *keys, F.when(var > 1e-12, F.lit(1.0) / (dims * var)).otherwise(F.lit(1.0)).alias("gamma")
+    )
+
+
+def landmark_model(
+    train: DataFrame, keys: Sequence[str], landmarks: int = LANDMARKS, seed: int = LANDMARK_SEED
+) -> DataFrame:
+    """One row per run: ``landmarks``, the projection ``proj`` (landmarks x rank) and ``gamma``.
+
+    Landmarks are the run's training vectors with the smallest seeded hashes.
+    Only a Bernoulli pre-sample of about twice the wanted count reaches the
+    per-run task, so its size does not grow with the run.
+    """
+    keys = list(keys)
+    sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    keep = F.least(F.lit(1.0), F.lit(2.0 * landmarks) / F.col("_n"))
+    cand = (
+        train.join(sizes, keys)
+        .withColumn("_h", uniform_hash(seed, "vid"))
+        .where(F.col("_h") < keep)
+        .join(kernel_gamma(train, keys), keys)
+        .select(*keys, "vid", "z", "_h", "gamma")
+    )
+    schema = ", ".join(
+        _key_schema(train, keys)
+        + ["landmarks array<array<double>>", "proj array<array<double>>", "gamma double"]
+    )
+
+    def build(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_h", "vid"], kind="mergesort").head(landmarks)
+        lm = np.stack(pdf["z"].to_numpy()).astype(float)
+        gamma = float(pdf["gamma"].iloc[0])
+        lam, vecs = np.linalg.eigh(_rbf(lm, lm, gamma))
+        ok = lam > lam.max() * 1e-10
+        proj = vecs[:, ok] / np.sqrt(lam[ok])
+        row = {k: pdf[k].iloc[0] for k in keys}
+        row.update(landmarks=[list(v) for v in lm], proj=[list(v) for v in proj], gamma=gamma)
+        return pd.DataFrame([row])
+
+    return cand.groupBy(*keys).applyInPandas(build, schema)
+
+
+def landmark_features(vectors: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``phi`` of every distinct vector (keys, vid, train_weight, phi), in salted co-grouped tasks."""
+    keys = list(keys)
+    vec, rep = salted(vectors.select(*keys, "vid", "z", "train_weight"), model, keys)
+    schema = ", ".join(_key_schema(vectors, keys) + ["vid long", "train_weight long", "phi array<double>"])
+
+    def features(vpdf: pd.DataFrame, mpdf: pd.DataFrame) -> pd.DataFrame:
+        if vpdf.empty or mpdf.empty:
+            return pd.DataFrame(columns=[*keys, "vid", "train_weight", "phi"])
+        m = mpdf.iloc[0]
+        z = np.stack(vpdf["z"].to_numpy()).astype(float)
+        lm = np.stack(m["landmarks"]).astype(float)
+        proj = np.stack(m["proj"]).astype(float)
+        phi = _rbf(z, lm, float(m["gamma"])) @ proj
+        out = vpdf[[*keys, "vid", "train_weight"]].copy()
+        out["phi"] = list(phi)
+        return out
+
+    g = [*keys, "salt"]
+    return vec.groupBy(*g).cogroup(rep.groupBy(*g)).applyInPandas(features, schema)
+
+
+def _weighted_sum(df: DataFrame, keys: list[str], weight: str) -> DataFrame:
+    """Per run, ``sum_i weight_i * phi_i`` as array ``v``."""
+    parts = df.select(
+        *keys, F.posexplode(F.transform("phi", lambda x: x * F.col(weight))).alias("_j", "_x")
+    )
+    sums = parts.groupBy(*keys, "_j").agg(F.sum("_x").alias("_x"))
+    return sums.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("_j", "_x"))).alias("_p")
+    ).select(*keys, F.col("_p._x").alias("v"))
+
+
+def _ranked_gradients(train_phi: DataFrame, v: DataFrame, keys: list[str]) -> DataFrame:
+    g = train_phi.join(v, keys).select(*keys, "vid", "phi", "c", "target", _dot(F.col("phi"), F.col("v")).alias("g"))
+    return running_totals(g, keys, "g", ["c"])
+
+
+def frank_wolfe(
+    train_phi: DataFrame,
+    keys: Sequence[str],
+    nu: float,
+    max_steps: int = MAX_STEPS,
+    tol: float = GAP_TOLERANCE,
+) -> DataFrame:
+    """Solve the weighted dual on landmark features; one row per run with ``v`` and ``rho``.
+
+    ``train_phi``: keys, vid, ``phi`` and ``c`` (the vector's training rows, > 0).
+    """
+    keys = list(keys)
+    target = train_phi.groupBy(*keys).agg((F.lit(float(nu)) * F.sum("c")).alias("target"))
+    train_phi = materialize(train_phi.join(target, keys))
+    # A feasible start: every vector carries nu of its weight.
+    v = materialize(_weighted_sum(train_phi.withColumn("_a", F.lit(float(nu)) * F.col("c")), keys, "_a"))
+    for _ in range(max_steps):
+        ranked = _ranked_gradients(train_phi, v, keys)
+        fill = ranked.withColumn(
+            "_s", F.least(F.col("c"), F.greatest(F.lit(0.0), F.col("target") - (F.col("cum_c") - F.col("c"))))
+        ).where(F.col("_s") > 0)
+        s = _weighted_sum(fill, keys, "_s").withColumnRenamed("v", "s")
+        d = F.zip_with("s", "v", lambda a, b: a - b)
+        step = v.join(s, keys).select(*keys, "v", d.alias("d")).select(
+            *keys,
+            "v",
+            "d",
+            (-_dot(F.col("v"), F.col("d"))).alias("_gap"),
+            _dot(F.col("d"), F.col("d")).alias("_dd"),
+            _dot(F.col("v"), F.col("v")).alias("_vv"),
+        )
+        t = F.when(
+            F.col("_dd") > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("_gap") / F.col("_dd")))
+        ).otherwise(F.lit(0.0))
+        step = materialize(
+            step.withColumn("_t", t).select(
+                *keys,
+                F.zip_with("v", "d", lambda a, b: a + F.col("_t") * b).alias("v"),
+                (F.col("_gap") / F.greatest(F.col("_vv"), F.lit(1e-300))).alias("_rel"),
+            )
+        )
+        v = step.select(*keys, "v")
+        worst = step.agg(F.max("_rel")).first()[0]
+        if worst is None or worst <= tol:
+            break
+    ranked = _ranked_gradients(train_phi, v, keys)
+    crossing = (F.col("cum_c") - F.col("c") < F.col("target")) & (F.col("target") <= F.col("cum_c"))
+    rho = ranked.where(crossing).groupBy(*keys).agg(F.min("g").alias("rho"))
+    return v.join(rho, keys)
+
+
+def landmark_scores(
+    vectors: DataFrame,
+    keys: Sequence[str],
+    nu: float,
+    landmarks: int = LANDMARKS,
+    max_steps: int = MAX_STEPS,
+    tol: float = GAP_TOLERANCE,
+) -> DataFrame:
+    """``raw`` score (keys, vid, raw) of every distinct standardised vector ``z`` of the given runs."""
+    keys = list(keys)
+    train = vectors.where(F.col("train_weight") > 0)
+    model = landmark_model(train, keys, landmarks)
+    phi = materialize(landmark_features(vectors, model, keys))
+    train_phi = phi.where(F.col("train_weight") > 0).select(
+        *keys, "vid", "phi", F.col("train_weight").cast("double").alias("c")
+    )
+    solved = frank_wolfe(train_phi, keys, nu, max_steps, tol)
+    return phi.join(solved, keys).select(
+        *keys, "vid", (F.col("rho") - _dot(F.col("phi"), F.col("v"))).alias("raw")
+    )
