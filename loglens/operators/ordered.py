@@ -26,6 +26,29 @@ def _monotone(c: Column) -> Column:
     return F.signum(c) * F.log1p(F.abs(c))
 
 
+def _with_bands(df: DataFrame, keys: list[str], order_col: str, buckets: int) -> DataFrame:
+    """Add ``_bucket``: equal-width bands of the squashed ``order_col`` between the key's extremes.
+
+    A key gets at least ``buckets`` bands and one more per ``ROWS_PER_BUCKET``
+    rows.  The band is non-decreasing in the order and deterministic on
+    re-execution.
+    """
+    value = F.col(order_col).cast("double")
+    bounds = df.groupBy(*keys).agg(
+        F.min(_monotone(value)).alias("_lo"),
+        F.max(_monotone(value)).alias("_hi"),
+        F.greatest(
+            F.lit(buckets), F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_BUCKET))
+        ).cast("long").alias("_nb"),
+    )
+    band = F.when(
+        F.col("_hi") > F.col("_lo"),
+        F.floor((_monotone(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.col("_nb")),
+    ).otherwise(F.lit(0))
+    bucket = F.least(band, F.col("_nb") - 1).cast("long")
+    return df.join(bounds, keys).withColumn("_bucket", bucket).drop("_lo", "_hi", "_nb")
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -44,23 +67,8 @@ def running_totals(
     at least ``buckets`` bands and one more per ``ROWS_PER_BUCKET`` rows.
     """
     keys = list(keys)
-    value = F.col(order_col).cast("double")
     if bucket_col is None:
-        bounds = df.groupBy(*keys).agg(
-            F.min(_monotone(value)).alias("_lo"),
-            F.max(_monotone(value)).alias("_hi"),
-            F.greatest(
-                F.lit(buckets), F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_BUCKET))
-            ).cast("long").alias("_nb"),
-        )
-        band = F.when(
-            F.col("_hi") > F.col("_lo"),
-            F.floor(
-                (_monotone(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.col("_nb")
-            ),
-        ).otherwise(F.lit(0))
-        bucket = F.least(band, F.col("_nb") - 1).cast("long")
-        staged = df.join(bounds, keys).withColumn("_bucket", bucket).drop("_lo", "_hi", "_nb")
+        staged = _with_bands(df, keys, order_col, buckets)
     else:
         staged = df.withColumn("_bucket", bucket_col.cast("long"))
     if descending:
@@ -149,10 +157,11 @@ def weighted_quantile(
     Same definition as Spark's ``percentile(value, q, weight)``: each value
     counts ``weight`` times, the position is ``q * (n - 1)`` over the sorted
     rows, and a position between two rows interpolates linearly.  Spark's
-    aggregate keeps every distinct value of a key in one buffer; here values
-    are summed per (key, value), ranked with :func:`running_totals`, and the
-    two rows around the position are picked by a filter, so no task holds a
-    whole key.  Null values and non-positive weights are ignored.
+    aggregate keeps every distinct value of a key in one buffer.  Here values
+    are summed per (key, value) and cut into bands; band totals locate the
+    one or two bands holding the rows around the position, and only those
+    bands are ranked by a window, so no task holds a whole key.  Null values
+    and non-positive weights are ignored.
     """
     keys = list(keys)
     counts = (
@@ -160,23 +169,80 @@ def weighted_quantile(
         .groupBy(*keys, F.col(value_col).cast("double").alias("_v"))
         .agg(F.sum(F.col(weight_col).cast("long")).alias("_w"))
     )
-    ranked = running_totals(counts, keys, "_v", ["_w"], buckets=buckets)
-    totals = counts.groupBy(*keys).agg(F.sum("_w").alias("_n"))
-    pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
-    targets = totals.select(
-        *keys, pos.alias("_pos"), F.floor(pos).alias("_lo"), F.ceil(pos).alias("_hi")
+    staged = _with_bands(counts, keys, "_v", buckets)
+    bands = staged.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_bw"))
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    pos = F.lit(float(q)) * (F.sum("_bw").over(whole) - 1).cast("double")
+    located = bands.select(
+        *keys,
+        "_bucket",
+        "_bw",
+        F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_off"),
+        pos.alias("_pos"),
+    ).select(
+        "*", F.floor("_pos").alias("_lo"), F.ceil("_pos").alias("_hi")
     )
-    # Row r (0-based) of the expanded order is the value whose running count
-    # first exceeds r.
-    def hit(r: str) -> Column:
-        return (F.col("cum__w") - F.col("_w") <= F.col(r)) & (F.col(r) < F.col("cum__w"))
 
-    picked = ranked.join(targets, keys).where(hit("_lo") | hit("_hi"))
+    # Row r (0-based) of the expanded order lies in the band or value whose
+    # running count first exceeds r.
+    def holds(r: str, end: str, size: str) -> Column:
+        return (F.col(end) - F.col(size) <= F.col(r)) & (F.col(r) < F.col(end))
+
+    band_end = F.col("_off") + F.col("_bw")
+    targets = located.withColumn("_end", band_end).where(
+        holds("_lo", "_end", "_bw") | holds("_hi", "_end", "_bw")
+    ).drop("_end", "_bw")
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = staged.join(targets, [*keys, "_bucket"]).withColumn(
+        "_cum", F.col("_off") + F.sum("_w").over(inside)
+    )
+    picked = ranked.where(holds("_lo", "_cum", "_w") | holds("_hi", "_cum", "_w"))
     ends = picked.groupBy(*keys, "_pos", "_lo", "_hi").agg(
-        F.max(F.when(hit("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(hit("_hi"), F.col("_v"))).alias("_vhi"),
+        F.max(F.when(holds("_lo", "_cum", "_w"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(holds("_hi", "_cum", "_w"), F.col("_v"))).alias("_vhi"),
     )
     value = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
         (F.col("_hi") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi")
     )
     return ends.select(*keys, value.alias(out_col))
+
+
+def next_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    cols: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Add ``next_<c>`` for ``order_col`` and each of ``cols`` (the following row of the key, null
+    for the last) and ``is_first`` (the key's first row).
+
+    Same as ``lead`` and ``row_number() == 1`` over ``partitionBy(keys).orderBy(order_col)``,
+    but windows run per (key, band) only; a band's last row takes the first
+    row of the next non-empty band, found over the small table of band heads.
+    ``order_col`` must be unique within each key.
+    """
+    keys = list(keys)
+    carried = [order_col, *cols]
+    staged = _with_bands(df, keys, order_col, buckets)
+    heads = staged.groupBy(*keys, "_bucket").agg(F.min(F.struct(*carried)).alias("_head"))
+    by_band = Window.partitionBy(*keys).orderBy("_bucket")
+    links = heads.select(
+        *keys,
+        "_bucket",
+        F.lead("_head").over(by_band).alias("_next_head"),
+        (F.row_number().over(by_band) == 1).alias("_first_band"),
+    )
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+    out = staged.join(links, [*keys, "_bucket"]).withColumns(
+        {
+            "_in_next": F.lead(F.struct(*carried)).over(inside),
+            "is_first": F.col("_first_band") & (F.row_number().over(inside) == 1),
+        }
+    )
+    nxt = F.coalesce(F.col("_in_next"), F.col("_next_head"))
+    out = out.withColumns({f"next_{c}": nxt[c] for c in carried})
+    return out.drop("_bucket", "_next_head", "_first_band", "_in_next")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.constants import CURVE_GRID_POINTS, MAIN_MODELS
 from loglens.functions.scalars import count_delta, mean_pm_std, percent_delta
+from loglens.operators.ordered import next_rows
 
 STAT_METRICS = ("f1", "best_f1", "roc_auc", "pr_auc")
 
@@ -293,8 +294,9 @@ def interpolate_curves(curves: DataFrame, grid_points: int = CURVE_GRID_POINTS)
 
     Per distinct x the largest y is kept; the curve is extended flat to x = 0
     and x = 1; grid values interpolate linearly inside each segment.  One
-    read of the points: a window over each curve pairs every point with the
-    next, the flat ends hang off the first and last points, and every
+    read of the points: :func:`next_rows` pairs every point with the next
+    without putting a whole curve in one task, the flat ends hang off the
+    first and last points, and every
     segment lists the grid indexes it covers with ``sequence`` (no join
     against the grid).
     """
@@ -305,14 +307,13 @@ def interpolate_curves(curves: DataFrame, grid_points: int = CURVE_GRID_POINTS)
         .groupBy(*key, "x")
         .agg(F.max("y").alias("y"))
     )
-    w = Window.partitionBy(*key).orderBy("x")
-    paired = pts.select(
+    paired = next_rows(pts, key, "x", ["y"]).select(
         *key,
         "x",
         "y",
-        F.lead("x").over(w).alias("nx"),
-        F.lead("y").over(w).alias("ny"),
-        (F.row_number().over(w) == 1).alias("first"),
+        F.col("next_x").alias("nx"),
+        F.col("next_y").alias("ny"),
+        F.col("is_first").alias("first"),
     )
 
     def seg(x0, y0, x1, y1):

@@ -57,3 +57,22 @@ def test_running_totals_many_buckets_per_key(spark, monkeypatch):
             pos += 1
             got = next(m for m in mine if m[0] == x)
             assert got[1:] == (total, pos)
+
+
+def test_next_rows_matches_lead(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 5)
+    rng = random.Random(5)
+    rows = [(k, rng.uniform(-50, 50) ** 3, float(i)) for k in (1, 2) for i in range(80)]
+    rows += [(3, 0.25, 1.0)]  # a key with one row
+    rows += [(4, 1.0, 2.0), (4, 1e9, 3.0)]  # two far-apart rows: empty bands between them
+    df = spark.createDataFrame(rows, "k int, x double, y double")
+    got = {
+        (r.k, r.x): (r.next_x, r.next_y, r.is_first)
+        for r in ordered.next_rows(df, ["k"], "x", ["y"], buckets=3).collect()
+    }
+    assert len(got) == len(rows)
+    for k in (1, 2, 3, 4):
+        pts = sorted((x, y) for kk, x, y in rows if kk == k)
+        for i, (x, _) in enumerate(pts):
+            nxt = pts[i + 1] if i + 1 < len(pts) else (None, None)
+            assert got[(k, x)] == (nxt[0], nxt[1], i == 0)
