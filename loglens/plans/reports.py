@@ -36,9 +36,14 @@ def _out(spark, out_dir, name):
 
 
 def collect_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The all-runs table (typed comparisons with scenario, run, seed), written partitioned by scenario and run."""
+    """The all-runs table (typed comparisons with scenario, run, seed), written partitioned by scenario.
+
+    Partitioning by run as well would leave one folder with one tiny file
+    per run, and the run count grows with the archive; per-run files are
+    what ``archive_runs`` keeps.
+    """
     rows = all_runs_of(spark, data_dir)
-    return written(spark, rows, _out(spark, out_dir, "collect_runs"), ["scenario", "run"])
+    return written(spark, rows, _out(spark, out_dir, "collect_runs"), ["scenario"])
 
 
 def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +187,7 @@ def batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     table, so the text archive is parsed a single time.
     """
     out = _out(spark, out_dir, "batch_report")
-    all_runs = written(
-        spark, all_runs_of(spark, data_dir), f"{out}/all_runs", ["scenario", "run"]
-    )
+    all_runs = written(spark, all_runs_of(spark, data_dir), f"{out}/all_runs", ["scenario"])
     runs = archive.load_runs(all_runs)
     stats = rp.scenario_stats(runs)
     tables = {
