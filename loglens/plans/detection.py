@@ -225,27 +225,28 @@ def offline_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Whole offline job; writes features, training rows, scores, comparison, curves, importance, summary.
 
     The training frame and the score table are written once and re-read, so
-    the detectors are fitted a single time for all outputs.  Returns the
+    the detectors are fitted a single time for all outputs.  Every output is
+    one table with the run as a column (no folder per run).  Returns the
     comparison rows, F1 descending within each run.
     """
     out = out_dir or work_path(spark, "offline_evaluation")
     keys = ["run_id"]
-    training = written(spark, _training(spark, data_dir), f"{out}/training_frame", keys)
+    training = written(spark, _training(spark, data_dir), f"{out}/training_frame")
     models = [*MAIN_MODELS, TUNED_FOREST]
-    scores = written(spark, score_table(training, keys, models), f"{out}/scores", keys)
+    scores = written(spark, score_table(training, keys, models), f"{out}/scores")
     learned = scores.unionByName(ensemble_majority_vote(scores, keys))
     rule_rows = offline.rule_scored_rows(
         training.drop("is_train", "evaluation_mode", "train_samples"), keys
     ).select(*keys, "ip", "window", "model", "y_true", F.col("score").alias("raw"), F.lit(0.0).alias("offset"), "score", "y_pred")
     every = learned.unionByName(rule_rows)
     sweep = ev.threshold_sweep(every, keys)
-    write_table(ev.roc_curve(sweep, keys), f"{out}/roc_curve", keys)
-    write_table(ev.pr_curve(sweep, keys), f"{out}/pr_curve", keys)
+    write_table(ev.roc_curve(sweep, keys), f"{out}/roc_curve")
+    write_table(ev.pr_curve(sweep, keys), f"{out}/pr_curve")
     features = training.select(*keys, "ip", "window", *FEATURE_COLUMNS)
-    write_table(imp.feature_importance(learned.join(features, [*keys, "ip", "window"]), keys), f"{out}/feature_importance", keys)
+    write_table(imp.feature_importance(learned.join(features, [*keys, "ip", "window"]), keys), f"{out}/feature_importance")
     write_table(offline.run_summary(training, keys), f"{out}/run_summary")
     comparison = model_comparison(training, keys, True, scores=scores)
-    back = written(spark, comparison, f"{out}/model_comparison", keys)
+    back = written(spark, comparison, f"{out}/model_comparison")
     return back.orderBy("run_id", F.col("f1").desc(), "model")
 
 

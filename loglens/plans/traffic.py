@@ -4,6 +4,10 @@ Each function takes ``(spark, data_dir)``, reads the tables it needs from
 ``data_dir`` and returns a DataFrame.  Jobs whose result is also a product
 (curves, comparison rows, importance) write it below ``out_dir`` (default:
 a fresh folder in the shared work folder) and return the table read back.
+Results are written as single tables with ``run_id`` as a column, not one
+folder per run: the run count grows with the data, and a folder per run
+would leave many tiny files; readers of one run filter on ``run_id``, which
+Parquet row-group statistics serve.
 """
 
 from __future__ import annotations
@@ -171,17 +175,17 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """ROC points of the rule detector per run, written partitioned by run."""
+    """ROC points of the rule detector per run, written as one table."""
     sweep = materialize(ev.threshold_sweep(rule_scored_of(spark, data_dir)))
     pts = ev.roc_curve(sweep)
-    return written(spark, pts, _out(spark, out_dir, "roc_curve"), ["run_id"])
+    return written(spark, pts, _out(spark, out_dir, "roc_curve"))
 
 
 def pr_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Precision-recall points of the rule detector per run, written partitioned by run."""
+    """Precision-recall points of the rule detector per run, written as one table."""
     sweep = materialize(ev.threshold_sweep(rule_scored_of(spark, data_dir)))
     pts = ev.pr_curve(sweep)
-    return written(spark, pts, _out(spark, out_dir, "pr_curve"), ["run_id"])
+    return written(spark, pts, _out(spark, out_dir, "pr_curve"))
 
 
 def curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +199,9 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The rule baseline's comparison row per run, written per run, F1 descending."""
+    """The rule baseline's comparison row per run, written as one table, F1 descending."""
     rows = offline.rule_evaluation(materialize(labelled_of(spark, data_dir)))
-    back = written(spark, rows, _out(spark, out_dir, "rule_evaluation"), ["run_id"])
+    back = written(spark, rows, _out(spark, out_dir, "rule_evaluation"))
     return back.orderBy(F.col("f1").desc(), "run_id")
 
 
@@ -211,7 +215,7 @@ def rule_feature_importance(
 ) -> DataFrame:
     """How strongly each feature tracks the rule score per run, written as a table."""
     shares = imp.feature_importance(rule_scored_of(spark, data_dir))
-    return written(spark, shares, _out(spark, out_dir, "rule_feature_importance"), ["run_id"])
+    return written(spark, shares, _out(spark, out_dir, "rule_feature_importance"))
 
 
 def flagged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
