@@ -34,17 +34,26 @@ def _with_bands(df: DataFrame, keys: list[str], order_col: str, buckets: int) ->
     re-execution.
     """
     value = F.col(order_col).cast("double")
+    infinite = F.abs(value) == F.lit(float("inf"))
+    finite = F.when(F.isnan(value) | infinite, F.lit(None)).otherwise(value)
     bounds = df.groupBy(*keys).agg(
-        F.min(_monotone(value)).alias("_lo"),
-        F.max(_monotone(value)).alias("_hi"),
+        F.min(_monotone(finite)).alias("_lo"),
+        F.max(_monotone(finite)).alias("_hi"),
         F.greatest(
             F.lit(buckets), F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_BUCKET))
         ).cast("long").alias("_nb"),
     )
-    band = F.when(
-        F.col("_hi") > F.col("_lo"),
-        F.floor((_monotone(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.col("_nb")),
-    ).otherwise(F.lit(0))
+    # Spark orders nulls first and -inf < finite < +inf < NaN; the end bands
+    # take the values the band range cannot place.
+    band = (
+        F.when(value.isNull() | (value == F.lit(float("-inf"))), F.lit(0))
+        .when(F.isnan(value) | infinite, F.col("_nb") - 1)
+        .when(
+            F.col("_hi") > F.col("_lo"),
+            F.floor((_monotone(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.col("_nb")),
+        )
+        .otherwise(F.lit(0))
+    )
     bucket = F.least(band, F.col("_nb") - 1).cast("long")
     return df.join(bounds, keys).withColumn("_bucket", bucket).drop("_lo", "_hi", "_nb")
 

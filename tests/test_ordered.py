@@ -76,3 +76,18 @@ def test_next_rows_matches_lead(spark, monkeypatch):
         for i, (x, _) in enumerate(pts):
             nxt = pts[i + 1] if i + 1 < len(pts) else (None, None)
             assert got[(k, x)] == (nxt[0], nxt[1], i == 0)
+
+
+def test_running_totals_and_next_rows_with_special_values(spark):
+    # Nulls sort first, then -inf, finite values, +inf and NaN last, as Spark orders them.
+    nan, inf = float("nan"), float("inf")
+    xs = [None, -inf, -3.0, 0.0, 2.5, 1e6, inf, nan]
+    df = spark.createDataFrame([(1, x, 1) for x in xs], "k int, x double, c long")
+    totals = ordered.running_totals(df, ["k"], "x", ["c"], buckets=4).orderBy("position").collect()
+    assert [r.cum_c for r in totals] == list(range(1, len(xs) + 1))
+    order = [r.x for r in totals]
+    assert order[0] is None and order[1] == -inf and order[-2] == inf and order[-1] != order[-1]
+    assert order[2:6] == [-3.0, 0.0, 2.5, 1e6]
+    nxt = ordered.next_rows(df.where("x is not null"), ["k"], "x", [], buckets=4).collect()
+    chain = {r.x if r.x == r.x else "nan": (r.next_x if r.next_x is None or r.next_x == r.next_x else "nan") for r in nxt}
+    assert chain == {-inf: -3.0, -3.0: 0.0, 0.0: 2.5, 2.5: 1e6, 1e6: inf, inf: "nan", "nan": None}
