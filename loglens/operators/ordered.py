@@ -166,19 +166,19 @@ def weighted_quantile(
     Same definition as Spark's ``percentile(value, q, weight)``: each value
     counts ``weight`` times, the position is ``q * (n - 1)`` over the sorted
     rows, and a position between two rows interpolates linearly.  Spark's
-    aggregate keeps every distinct value of a key in one buffer.  Here values
-    are summed per (key, value) and cut into bands; band totals locate the
+    aggregate keeps every distinct value of a key in one buffer.  Here rows
+    are cut into bands of the value; band totals locate the
     one or two bands holding the rows around the position, and only those
     bands are ranked by a window, so no task holds a whole key.  Null values
     and non-positive weights are ignored.
     """
     keys = list(keys)
-    counts = (
-        df.where(F.col(value_col).isNotNull() & (F.col(weight_col) > 0))
-        .groupBy(*keys, F.col(value_col).cast("double").alias("_v"))
-        .agg(F.sum(F.col(weight_col).cast("long")).alias("_w"))
+    rows = df.where(F.col(value_col).isNotNull() & (F.col(weight_col) > 0)).select(
+        *keys, F.col(value_col).cast("double").alias("_v"), F.col(weight_col).cast("long").alias("_w")
     )
-    staged = _with_bands(counts, keys, "_v", buckets)
+    # Equal values need no merging first: however ties are ordered, the row
+    # holding a given rank carries the same value.
+    staged = _with_bands(rows, keys, "_v", buckets)
     bands = staged.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_bw"))
     whole = Window.partitionBy(*keys)
     before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -225,6 +225,7 @@ def next_rows(
     order_col: str,
     cols: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
+    bucket_col: Column | None = None,
 ) -> DataFrame:
     """Add ``next_<c>`` for ``order_col`` and each of ``cols`` (the following row of the key, null
     for the last) and ``is_first`` (the key's first row).
@@ -232,11 +233,16 @@ def next_rows(
     Same as ``lead`` and ``row_number() == 1`` over ``partitionBy(keys).orderBy(order_col)``,
     but windows run per (key, band) only; a band's last row takes the first
     row of the next non-empty band, found over the small table of band heads.
-    ``order_col`` must be unique within each key.
+    ``order_col`` must be unique within each key.  ``bucket_col``, when
+    given, is any expression non-decreasing in the order (for values of a
+    known range), which saves measuring each key's range.
     """
     keys = list(keys)
     carried = [order_col, *cols]
-    staged = _with_bands(df, keys, order_col, buckets)
+    if bucket_col is None:
+        staged = _with_bands(df, keys, order_col, buckets)
+    else:
+        staged = df.withColumn("_bucket", bucket_col.cast("long"))
     heads = staged.groupBy(*keys, "_bucket").agg(F.min(F.struct(*carried)).alias("_head"))
     by_band = Window.partitionBy(*keys).orderBy("_bucket")
     links = heads.select(

@@ -289,6 +289,10 @@ def choose_model(runs: DataFrame, ranking: DataFrame, model: str | None = None)
     return ranking.where(F.col("rank") == 1).select("model", F.lit("ranking").alias("source"))
 
 
+# Bands of x used to pair curve points without one task per curve.
+CURVE_BANDS = 1024
+
+
 def interpolate_curves(curves: DataFrame, grid_points: int = CURVE_GRID_POINTS) -> DataFrame:
     """Resample each (run_id, model, curve) onto x = i / (grid_points - 1).
 
@@ -307,7 +311,9 @@ def interpolate_curves(curves: DataFrame, grid_points: int = CURVE_GRID_POINTS)
         .groupBy(*key, "x")
         .agg(F.max("y").alias("y"))
     )
-    paired = next_rows(pts, key, "x", ["y"]).select(
+    # Curve x values lie in [0, 1]; clamping keeps the band non-decreasing for any stray value.
+    band = F.floor(F.least(F.greatest(F.col("x"), F.lit(0.0)), F.lit(1.0)) * F.lit(CURVE_BANDS - 1))
+    paired = next_rows(pts, key, "x", ["y"], bucket_col=band).select(
         *key,
         "x",
         "y",
