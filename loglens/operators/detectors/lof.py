@@ -69,6 +69,8 @@ def weighted_knn(
         .withColumn("qb", F.pmod(F.col("vid"), F.col("_q_n")).cast("int"))
         .withColumn("tb", F.explode(F.sequence(F.lit(0), F.col("_t_n") - 1)))
         .select(*keys, "qb", "tb", "vid", "x", "fit")
+        # Each block pair is its own task, whatever partitioning the joins left.
+        .repartition(*keys, "qb", "tb")
     )
     t = (
         train.join(nb, keys)
@@ -135,7 +137,7 @@ def weighted_knn(
     cands = q.groupBy(*g).cogroup(t.groupBy(*tg)).applyInPandas(local, schema)
     kk = train.select(*keys, k_col).distinct()
     w = Window.partitionBy(*keys, "mode", "qid").orderBy("dist", "tid").rowsBetween(Window.unboundedPreceding, 0)
-    merged = cands.join(kk, keys).withColumn("_cum", F.sum("used").over(w))
+    merged = cands.join(kk, keys).repartition(*keys, "mode", "qid").withColumn("_cum", F.sum("used").over(w))
     merged = merged.withColumn("_before", F.col("_cum") - F.col("used")).where(F.col("_before") < F.col(k_col))
     return merged.select(
         *keys,

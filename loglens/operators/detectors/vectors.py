@@ -54,7 +54,14 @@ def salted(vectors: DataFrame, model: DataFrame, keys: Sequence[str], per_task:
     """Vectors tagged with a salt, and the per-run model copied once per salt."""
     keys = list(keys)
     counts = salt_counts(vectors, keys, per_task)
-    vec = vectors.join(counts, keys).withColumn("salt", F.pmod(F.col("vid"), F.col("salts")).cast("int"))
+    # Distributed by (run, salt) explicitly: grouping by both keys would also
+    # accept a partitioning by run alone (left by a join on the run), which
+    # puts every salt of a run back in one task.
+    vec = (
+        vectors.join(counts, keys)
+        .withColumn("salt", F.pmod(F.col("vid"), F.col("salts")).cast("int"))
+        .repartition(*keys, "salt")
+    )
     rep = model.join(counts, keys).withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     )

@@ -58,6 +58,16 @@ def _with_bands(df: DataFrame, keys: list[str], order_col: str, buckets: int) ->
     return df.join(bounds, keys).withColumn("_bucket", bucket).drop("_lo", "_hi", "_nb")
 
 
+def _spread(df: DataFrame, keys: list[str], part: str) -> DataFrame:
+    """Distribute rows by (keys, part) explicitly.
+
+    An aggregate or window over (keys, part) also accepts rows partitioned by
+    the keys alone, as a join on the keys leaves them, and would then run a
+    whole key in one task.
+    """
+    return df.repartition(*keys, part)
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -85,6 +95,7 @@ def running_totals(
         order = F.col(order_col).desc()
     else:
         order = F.col(order_col).asc()
+    staged = _spread(staged, keys, "_bucket")
 
     per_bucket = staged.groupBy(*keys, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sum_cols]
@@ -128,7 +139,7 @@ def running_max_before(
     """
     keys = list(keys)
     block = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
-    staged = df.withColumn("_block", block)
+    staged = _spread(df.withColumn("_block", block), keys, "_block")
     block_max = staged.groupBy(*keys, "_block").agg(F.max(value_col).alias("_bmax"))
     earlier_blocks = block_max.select(
         *keys,
@@ -178,7 +189,7 @@ def weighted_quantile(
     )
     # Equal values need no merging first: however ties are ordered, the row
     # holding a given rank carries the same value.
-    staged = _with_bands(rows, keys, "_v", buckets)
+    staged = _spread(_with_bands(rows, keys, "_v", buckets), keys, "_bucket")
     bands = staged.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_bw"))
     whole = Window.partitionBy(*keys)
     before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -243,6 +254,7 @@ def next_rows(
         staged = _with_bands(df, keys, order_col, buckets)
     else:
         staged = df.withColumn("_bucket", bucket_col.cast("long"))
+    staged = _spread(staged, keys, "_bucket")
     heads = staged.groupBy(*keys, "_bucket").agg(F.min(F.struct(*carried)).alias("_head"))
     by_band = Window.partitionBy(*keys).orderBy("_bucket")
     links = heads.select(
