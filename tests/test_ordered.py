@@ -91,3 +91,20 @@ def test_running_totals_and_next_rows_with_special_values(spark):
     nxt = ordered.next_rows(df.where("x is not null"), ["k"], "x", [], buckets=4).collect()
     chain = {r.x if r.x == r.x else "nan": (r.next_x if r.next_x is None or r.next_x == r.next_x else "nan") for r in nxt}
     assert chain == {-inf: -3.0, -3.0: 0.0, 0.0: 2.5, 2.5: 1e6, 1e6: inf, inf: "nan", "nan": None}
+
+
+def test_band_work_is_distributed_by_run_and_band(spark):
+    # Rows arrive hash-partitioned by run alone, as a join on the run leaves them;
+    # the band windows must still be spread over (run, band).
+    rows = spark.range(2000).select((F.col("id") % 3).alias("k"), F.col("id").cast("double").alias("x"))
+    by_run = rows.repartition("k")
+    plan = by_run._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k" in plan
+    for out in (
+        ordered.running_totals(by_run.withColumn("c", F.lit(1)), ["k"], "x", ["c"]),
+        ordered.next_rows(by_run, ["k"], "x", []),
+        ordered.weighted_quantile(by_run.withColumn("w", F.lit(1)), ["k"], "x", "w", 0.5),
+    ):
+        text = out._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(k" in text and "_bucket" in text
+        assert any("_bucket" in line for line in text.splitlines() if "hashpartitioning(k" in line)
