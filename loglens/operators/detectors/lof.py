@@ -89,11 +89,11 @@ def weighted_knn(
     key_types = {k: queries.schema[k].dataType.simpleString() for k in keys}
     schema = ", ".join(
         [f"{k} {key_types[k]}" for k in keys]
-        + ["mode int", "qid long", "tid long", "dist double", "used double"]
+        + ["mode int", "qid long", "tid long", "dist double", "used double", "_k double"]
     )
 
     def local(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        cols = [*keys, "mode", "qid", "tid", "dist", "used"]
+        cols = [*keys, "mode", "qid", "tid", "dist", "used", "_k"]
         if qpdf.empty or tpdf.empty:
             return pd.DataFrame(columns=cols)
         k = float(tpdf["t_k"].iloc[0])
@@ -127,6 +127,7 @@ def weighted_knn(
             if fit[i]:
                 emit(1, i, order, tw[order] - same[i, order])
         frame = pd.DataFrame({c: np.concatenate(v) for c, v in out.items()})
+        frame["_k"] = k
         for kname in keys:
             frame[kname] = qpdf[kname].iloc[0]
         return frame[cols]
@@ -135,17 +136,17 @@ def weighted_knn(
     g = [*keys, "qb", "tb"]
     tg = [*[f"t_{k}" for k in keys], "t_qb", "t_tb"]
     cands = q.groupBy(*g).cogroup(t.groupBy(*tg)).applyInPandas(local, schema)
-    kk = train.select(*keys, k_col).distinct()
+    # Each task carries its run's k, so the merge needs no join with a per-run table.
     w = Window.partitionBy(*keys, "mode", "qid").orderBy("dist", "tid").rowsBetween(Window.unboundedPreceding, 0)
-    merged = cands.join(kk, keys).repartition(*keys, "mode", "qid").withColumn("_cum", F.sum("used").over(w))
-    merged = merged.withColumn("_before", F.col("_cum") - F.col("used")).where(F.col("_before") < F.col(k_col))
+    merged = cands.repartition(*keys, "mode", "qid").withColumn("_cum", F.sum("used").over(w))
+    merged = merged.withColumn("_before", F.col("_cum") - F.col("used")).where(F.col("_before") < F.col("_k"))
     return merged.select(
         *keys,
         "mode",
         "qid",
         "tid",
         "dist",
-        F.least(F.col("used"), F.col(k_col) - F.col("_before")).alias("used"),
+        F.least(F.col("used"), F.col("_k") - F.col("_before")).alias("used"),
     )
 
 
