@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from loglens.session import RECOMMENDED_CONF, ensure_checkpoint_dir
+from loglens.session import RECOMMENDED_CONF
 
 
 @pytest.fixture(scope="session")
@@ -19,12 +19,12 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loglens-ckpt-"))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="loglens-ckpt-"))
     yield session
     session.stop()
 

@@ -31,30 +31,20 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared work folder: the one ``spark.checkpoint.dir`` names.
 
-    Raises ``RuntimeError`` when the session names none: jobs must not fall
-    back to a folder that only one machine can see.
+    Where a session names none, a folder in its warehouse is used and set as
+    the checkpoint folder.  All executors see the warehouse, which does not
+    hold for a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use ``default`` as the checkpoint folder only when the session has none."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(default)
-        return checkpoint_root(spark)
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder below the shared work folder, unique to this call."""
     return "/".join([checkpoint_root(spark), "loglens", *parts, uuid.uuid4().hex])
@@ -67,4 +57,5 @@ def materialize(df):
     recomputed for each) and where a lost executor should not force a
     recomputation from the raw logs.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
