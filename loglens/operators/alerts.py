@@ -7,9 +7,11 @@ counts are small integers, so it stays small however many alerts there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.constants import HISTORY_WINDOWS
+
 
 def alert_totals(alerts: DataFrame) -> DataFrame:
     """Alert rows and distinct ips (one row)."""
@@ -114,6 +116,39 @@ def dedupe_alerts(alerts: DataFrame) -> DataFrame:
     return first.select(*[F.col(f"_a.{c}").alias(c) for c in cols])
 
 
+def alert_incidents(alerts: DataFrame, gap: int = HISTORY_WINDOWS) -> DataFrame:
+    """Alerts of one client grouped into incidents: a new one starts more than ``gap`` windows after the last alert.
+
+    Counts come from the first alert of each (client, window), so alerts that a
+    restarted detector repeated add nothing to them.
+    """
+    per_window = alerts.groupBy("ip", "time_window").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.min_by(F.struct("requests_per_window", "failed_logins"), F.struct("created_at", "id")).alias("first"),
+        F.collect_set(F.coalesce("model_name", F.lit("unknown"))).alias("models"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+    )
+    order = Window.partitionBy("ip").orderBy("time_window")
+    starts = F.coalesce(F.col("time_window") - F.lag("time_window").over(order) > gap, F.lit(True))
+    marked = per_window.withColumn("_start", F.when(starts, F.col("time_window")))
+    incident = F.max("_start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        marked.withColumn("first_window", incident)
+        .groupBy("ip", "first_window")
+        .agg(
+            F.max("time_window").alias("last_window"),
+            F.count(F.lit(1)).alias("windows"),
+            F.sum("alerts").alias("alerts"),
+            F.sum("first.requests_per_window").alias("requests"),
+            F.sum("first.failed_logins").alias("failed_logins"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("models")))).alias("models"),
+            F.min("first_at").alias("first_alert_at"),
+            F.max("last_at").alias("last_alert_at"),
+        )
+    )
+
+
 def alert_headline(alerts: DataFrame) -> DataFrame:
     """One row: totals, the most alerted ip, first / last window and model count."""
     totals = alerts.agg(

@@ -1,11 +1,11 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) fitted per run.
 
-Fitting: each tree needs ``psi = min(max_samples, n)`` training rows.  One
-pool of about ``pool_factor * trees * psi`` rows per run is drawn first by a
-hash-based Bernoulli filter (never by multiplying the input by the tree
-count); a grouped-map task per run then draws each tree's sample from the
-pool and grows the trees with NumPy.  A uniform subset of a uniform subset
-is a uniform subset, so each tree sees a uniform sample of the run.
+Fitting: each tree needs ``psi = min(max_samples, n)`` of the run's ``n``
+training rows.  Every row draws a hash per tree and goes to the trees where
+it is small enough, a few more than needed; a tree then keeps the rows with
+its ``psi`` smallest hashes, which is a uniform sample of all rows.  The rows
+that reach a run's task number a little over ``trees * psi``, however long the
+run is; there the trees grow together with NumPy.
 
 Scoring: trees are kept as one row per (run, tree) of node arrays; every
 distinct vector is pushed through all trees in a salted co-grouped task.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from loglens.constants import CONTAMINATION, FEATURE_COLUMNS
 from loglens.session import materialize
-from loglens.operators.detectors.vectors import distinct_vectors, salted, uniform_hash
+from loglens.operators.detectors.vectors import distinct_vectors, salted, unit
 from loglens.operators.ordered import weighted_quantile
 
 EULER_GAMMA = 0.5772156649
@@ -148,7 +148,6 @@ def fit_isolation_forest(
     max_samples: int = 256,
     bootstrap: bool = False,
     seed: int = 42,
-    pool_factor: int = 3,
     train_flag: str = "is_train",
     features: Sequence[str] = FEATURE_COLUMNS,
     row_keys: Sequence[str] = ("ip", "window"),
@@ -157,38 +156,36 @@ def fit_isolation_forest(
     keys = list(keys)
     train = frame.where(F.col(train_flag))
     sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    keep = F.least(
-        F.lit(1.0),
-        F.lit(float(pool_factor * trees)) * F.least(F.col("_n"), F.lit(max_samples)) / F.col("_n"),
+    # Six standard deviations above psi rows per tree: a tree short of rows is practically impossible.
+    bar = F.lit(max_samples + 6.0 * math.sqrt(max_samples)) / F.col("_n")
+    rid = F.xxhash64(F.lit(seed), *keys, *row_keys)
+    draws = F.transform(
+        F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(t.alias("tree"), unit(F.xxhash64(F.col("_rid"), t)).alias("draw"))
     )
-    u = uniform_hash(seed, *keys, *row_keys)
-    pool = (
+    drawn = (
         train.join(sizes, keys)
-        .where(u < keep)
-        .select(
-            *keys,
-            F.col("_n"),
-            F.xxhash64(F.lit(seed + 1), *keys, *row_keys).alias("_rid"),
-            *[F.col(f).cast("double").alias(f) for f in features],
-        )
+        .withColumn("_rid", rid)
+        .withColumn("_at", F.explode(F.filter(draws, lambda d: d["draw"] < bar)))
+        .select(*keys, "_n", "_rid", "_at.*", *[F.col(f).cast("double").alias(f) for f in features])
     )
     key_types = {k: frame.schema[k].dataType.simpleString() for k in keys}
     feats = list(features)
     schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + FOREST_SCHEMA)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_rid", kind="mergesort")
+        pdf = pdf.sort_values(["tree", "draw", "_rid"], kind="mergesort")
         x = pdf[feats].to_numpy(dtype=float)
         n = int(pdf["_n"].iloc[0])
         psi = int(min(max_samples, n))
-        take = min(psi, len(x))
         depth = int(math.ceil(math.log2(max(psi, 2))))
         key_vals = [pdf[k].iloc[0] for k in keys]
         rng = np.random.default_rng([seed, zlib.crc32("|".join(str(v) for v in key_vals).encode("utf-8"))])
+        starts = np.searchsorted(pdf["tree"].to_numpy(), np.arange(trees))
+        idx = starts[:, None] + np.arange(psi)
         if bootstrap:
-            idx = rng.integers(0, len(x), size=(trees, psi))
-        else:
-            idx = np.stack([rng.choice(len(x), size=take, replace=False) for _ in range(trees)])
+            # Which of psi draws from all n rows coincide; the distinct ones are the tree's first rows.
+            picks = [np.unique(rng.integers(0, n, psi), return_inverse=True)[1] for _ in range(trees)]
+            idx = starts[:, None] + np.stack(picks)
         forest = grow_forest(x[idx], rng, depth)
         row = {k: v for k, v in zip(keys, key_vals)}
         row.update(
@@ -202,7 +199,7 @@ def fit_isolation_forest(
         )
         return pd.DataFrame([row])
 
-    return pool.groupBy(*keys).applyInPandas(fit, schema)
+    return drawn.groupBy(*keys).applyInPandas(fit, schema)
 
 
 def score_vectors(vectors: DataFrame, forest: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
@@ -256,7 +253,7 @@ def isolation_forest_scores(
     keys = list(keys)
     vectors = materialize(distinct_vectors(frame, keys, features))
     forest = fit_isolation_forest(frame, keys, trees=trees, bootstrap=bootstrap, seed=seed, features=features)
-    raw = score_vectors(vectors, forest, keys)
+    raw = materialize(score_vectors(vectors, forest, keys))
     offsets = contamination_offsets(raw, vectors, keys, contamination)
     scored = raw.join(offsets, keys)
     return scored.select(

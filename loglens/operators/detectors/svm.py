@@ -10,10 +10,10 @@ is solved over the run's distinct training vectors, ``w_i`` being a vector's
 row count: copies of one vector have identical kernel rows, so their
 multipliers can be summed without changing the optimum.  The solver is
 sequential minimal optimisation with the maximal-violating pair and
-tolerance 1e-3 (Chang and Lin, LIBSVM).  The exact fit runs in one grouped
-task per run on its distinct training vectors, for runs of at most
-``EXACT_LIMIT`` of them; larger runs use Nyström landmarks and a
-distributed Frank-Wolfe solve.  Scoring uses salted co-grouped tasks.  The score is ``rho - sum_i a_i K(x_i, x)``: positive outside the
+tolerance 1e-3 (Chang and Lin, LIBSVM).  Every run is fitted this way in one
+grouped task on its distinct training vectors, with memory linear in their
+number; scoring uses salted co-grouped tasks.  The score is
+``rho - sum_i a_i K(x_i, x)``: positive outside the
 boundary, anomalous at >= 0.
 """
 
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from loglens.constants import CONTAMINATION, FEATURE_COLUMNS
 from loglens.session import materialize
 from loglens.operators.detectors.vectors import distinct_vectors, salted
-from loglens.operators.detectors.svm_landmarks import LANDMARKS, landmark_scores
 from loglens.operators.drift import standardize_params
 
 
@@ -41,9 +40,6 @@ def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
 # Above this many distinct training vectors the kernel matrix is not stored;
 # columns are computed when the solver needs them (memory linear in n).
 DENSE_KERNEL_LIMIT = 4000
-# Runs with more distinct training vectors than this are not solved in one
-# task; they take the landmark path.
-EXACT_LIMIT = 20000
 
 
 class _Kernel:
@@ -80,7 +76,10 @@ def solve_one_class(
     max_iter: int = 10_000_000,
     dense_limit: int = DENSE_KERNEL_LIMIT,
 ) -> tuple[np.ndarray, float]:
-    """Multipliers (summed per distinct vector) and ``rho`` of the weighted one-class dual."""
+    """Multipliers (summed per distinct vector) and ``rho`` of the weighted one-class dual.
+
+    Raises ``RuntimeError`` if the tolerance is not reached in ``max_iter`` steps.
+    """
     n_rows = float(w.sum())
     kernel = _Kernel(x, gamma, dense_limit)
     cap = w.astype(float)
@@ -111,6 +110,8 @@ def solve_one_class(
         a[i] += step
         a[j] -= step
         g += step * (qi - qj)
+    else:
+        raise RuntimeError(f"the one-class dual did not converge in {max_iter} steps")
     free = (a > eps) & (a < cap - eps)
     if free.any():
         rho = float(g[free].mean())
@@ -162,24 +163,11 @@ def ocsvm_scores(
     keys: Sequence[str] = ("run_id",),
     nu: float = CONTAMINATION,
     features: Sequence[str] = FEATURE_COLUMNS,
-    exact_limit: int = EXACT_LIMIT,
-    landmarks: int = LANDMARKS,
 ) -> DataFrame:
-    """Per distinct vector of each run: ``raw`` = ``score`` = rho - decision sum, ``y_pred`` = score >= 0.
-
-    Runs with at most ``exact_limit`` distinct training vectors are solved
-    exactly in one task each; larger runs take the landmark path
-    (:mod:`loglens.operators.detectors.svm_landmarks`), whose tasks stay
-    bounded however large the run is.
-    """
+    """Per distinct vector of each run: ``raw`` = ``score`` = rho - decision sum, ``y_pred`` = score >= 0."""
     keys = list(keys)
     vectors = materialize(_standardized_vectors(frame, keys, features))
-    sizes = vectors.where(F.col("train_weight") > 0).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_train"))
-    large_runs = sizes.where(F.col("_n_train") > exact_limit).select(*keys)
-    raw = _exact_scores(vectors.join(sizes.where(F.col("_n_train") <= exact_limit).select(*keys), keys), keys, nu)
-    if large_runs.limit(1).count() > 0:
-        large = landmark_scores(vectors.join(large_runs, keys), keys, nu, landmarks)
-        raw = raw.unionByName(large)
+    raw = _raw_scores(vectors, keys, nu)
     return raw.select(
         *keys,
         "vid",
@@ -190,8 +178,8 @@ def ocsvm_scores(
     )
 
 
-def _exact_scores(vectors: DataFrame, keys: list[str], nu: float) -> DataFrame:
-    """``raw`` (keys, vid, raw) from the exact dual, fitted in one task per run."""
+def _raw_scores(vectors: DataFrame, keys: list[str], nu: float) -> DataFrame:
+    """``raw`` (keys, vid, raw) from the dual, fitted in one task per run."""
     model = fit_ocsvm(vectors, keys, nu)
     vec, rep = salted(vectors.select(*keys, "vid", "z"), model, keys)
     key_types = {k: vectors.schema[k].dataType.simpleString() for k in keys}

@@ -68,7 +68,6 @@ def salted(vectors: DataFrame, model: DataFrame, keys: Sequence[str], per_task:
     return vec.drop("salts"), rep.drop("salts")
 
 
-def uniform_hash(seed: int, *cols: str) -> Column:
-    """A deterministic uniform number in [0, 1) from a seed and columns."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+def unit(h: Column) -> Column:
+    """A uniform number in [0, 1) from a 64-bit hash."""
     return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))

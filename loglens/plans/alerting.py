@@ -64,6 +64,11 @@ def dedupe_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return written(spark, first, out_dir or work_path(spark, "dedupe_alerts"))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts grouped into incidents per client."""
+    return al.alert_incidents(read_table(spark, data_dir, "anomaly_alerts"))
+
+
 def alert_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Headline alert row; writes the per-ip, per-window, per-model and intensity tables."""
     out = out_dir or work_path(spark, "alert_report")

@@ -10,6 +10,7 @@ score distinct vectors; scores reach the rows through an equi-join on
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,15 +275,17 @@ def score_in_sample(
     return rows_with_scores(frame, vs, model, ["run_id"]).drop("y_true")
 
 
-def apply_threshold(spark: SparkSession, data_dir: str, model: str = "isolation_forest") -> DataFrame:
-    """In-sample live scores flagged with the tuned threshold of the latest archived comparison.
+def apply_threshold(spark: SparkSession, data_dir: str, models: Sequence[str] = MAIN_MODELS) -> DataFrame:
+    """In-sample live scores of each detector, flagged with its tuned threshold of the latest archived comparison.
 
-    The threshold (with its fallback) is one looked-up row joined to every
-    score; only anomalies (``score >= threshold``) are kept.
+    The threshold (with its fallback) is one looked-up row per detector; only
+    anomalies (``score >= threshold``) are kept.
     """
     from loglens.plans.reports import lookup_threshold
 
-    scores = score_in_sample(spark, data_dir, model)
-    threshold = lookup_threshold(spark, data_dir, model).select("threshold", "reason")
-    flagged = scores.crossJoin(threshold).where(F.col("score") >= F.col("threshold"))
-    return flagged.select("run_id", "ip", "window", "model", "score", "threshold", "reason")
+    parts = []
+    for model in models:
+        threshold = lookup_threshold(spark, data_dir, model).select("threshold", "reason")
+        flagged = score_in_sample(spark, data_dir, model).crossJoin(threshold).where(F.col("score") >= F.col("threshold"))
+        parts.append(flagged.select("run_id", "ip", "window", "model", "score", "threshold", "reason"))
+    return reduce(DataFrame.unionByName, parts)

@@ -36,14 +36,9 @@ def _out(spark, out_dir, name):
 
 
 def collect_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The all-runs table (typed comparisons with scenario, run, seed), written partitioned by scenario.
-
-    Partitioning by run as well would leave one folder with one tiny file
-    per run, and the run count grows with the archive; per-run files are
-    what ``archive_runs`` keeps.
-    """
-    rows = all_runs_of(spark, data_dir)
-    return written(spark, rows, _out(spark, out_dir, "collect_runs"), ["scenario"])
+    """The all-runs table (typed comparisons with scenario, run, seed), written with a folder per scenario and run."""
+    rows = all_runs_of(spark, data_dir).repartition("scenario", "run")
+    return written(spark, rows, _out(spark, out_dir, "collect_runs"), ["scenario", "run"])
 
 
 def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,17 +175,17 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """ROC points of the rule detector per run, written as one table."""
+    """ROC points of the rule detector per run, written with a folder per run."""
     sweep = materialize(ev.threshold_sweep(rule_scored_of(spark, data_dir)))
     pts = ev.roc_curve(sweep)
-    return written(spark, pts, _out(spark, out_dir, "roc_curve"))
+    return written(spark, pts.repartition("run_id"), _out(spark, out_dir, "roc_curve"), ["run_id"])
 
 
 def pr_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Precision-recall points of the rule detector per run, written as one table."""
+    """Precision-recall points of the rule detector per run, written with a folder per run."""
     sweep = materialize(ev.threshold_sweep(rule_scored_of(spark, data_dir)))
     pts = ev.pr_curve(sweep)
-    return written(spark, pts, _out(spark, out_dir, "pr_curve"))
+    return written(spark, pts.repartition("run_id"), _out(spark, out_dir, "pr_curve"), ["run_id"])
 
 
 def curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,9 +199,9 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The rule baseline's comparison row per run, written as one table, F1 descending."""
+    """The rule baseline's comparison row per run, written with a folder per run, F1 descending."""
     rows = offline.rule_evaluation(materialize(labelled_of(spark, data_dir)))
-    back = written(spark, rows, _out(spark, out_dir, "rule_evaluation"))
+    back = written(spark, rows.repartition("run_id"), _out(spark, out_dir, "rule_evaluation"), ["run_id"])
     return back.orderBy(F.col("f1").desc(), "run_id")
 
 

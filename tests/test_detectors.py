@@ -108,27 +108,3 @@ def test_one_class_dual_without_stored_kernel_agrees():
     streamed = solve_one_class(x, w, 0.3, 0.2, dense_limit=10)
     assert streamed[1] == pytest.approx(dense[1], rel=1e-9)
     assert np.allclose(streamed[0], dense[0])
-
-
-def test_ocsvm_landmark_path_agrees_with_exact_solver(spark):
-    # With every training vector a landmark the kernel map is exact, so the
-    # distributed Frank-Wolfe solve must land on the exact dual's optimum.
-    rng = np.random.default_rng(11)
-    x = np.vstack([rng.normal(0.0, 1.0, size=(60, 13)), rng.normal(0.0, 1.0, size=(20, 13)) + 4.0])
-    x[5] = x[4]  # a repeated training vector
-    is_train = [True] * 50 + [False] * 30
-    frame = _frame(spark, x, is_train)
-    exact = _by_row(spark, frame, ocsvm_scores(frame, ["run_id"]))
-    landmark = _by_row(spark, frame, ocsvm_scores(frame, ["run_id"], exact_limit=0, landmarks=64))
-    assert exact.keys() == landmark.keys()
-    a = np.array([exact[w].raw for w in sorted(exact)])
-    b = np.array([landmark[w].raw for w in sorted(exact)])
-    spread = np.max(a) - np.min(a)
-    assert np.corrcoef(a, b)[0, 1] > 0.999
-    assert np.max(np.abs(a - b)) < 0.02 * spread
-    # Free support vectors sit on the boundary (score 0) in the exact solution,
-    # so signs are compared only for vectors clearly off it.
-    off = np.abs(a) > 0.02 * spread
-    assert np.all((a[off] >= 0) == (b[off] >= 0))
-    # The planted far cluster is anomalous on both paths.
-    assert all(landmark[w].y_pred == 1 for w in range(60, 80))

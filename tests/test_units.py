@@ -3,38 +3,30 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
 
 from loglens.operators import drift as dr
 from loglens.operators import evaluation as ev
 from loglens.operators import features as feat
 
 
-def test_window_features_single_client(spark):
-    # Four requests of one client in one window; only the last carries code and method.
+LOG = "run_id long, time double, ip string, endpoint string, status string, status_code int, method string, user_agent string"
+
+
+def test_window_features_by_client_and_window(spark):
+    # Client p: a failed and a successful login and a server error in window 2, one read in window 3.
     rows = [
-        Row(run_id=1, time=1.0, ip="1.1.1.1", endpoint="/login", status="OK", status_code=None, method=None, user_agent="a"),
-        Row(run_id=1, time=2.0, ip="1.1.1.1", endpoint="/login", status="fail", status_code=None, method=None, user_agent="a"),
-        Row(run_id=1, time=3.0, ip="1.1.1.1", endpoint="/dashboard", status="ok", status_code=None, method=None, user_agent="b"),
-        Row(run_id=1, time=4.0, ip="1.1.1.1", endpoint="/admin", status="error_404", status_code=404, method="GET", user_agent="b"),
+        (7, 20.0, "p", "/login", "FAIL", 401, "post", "cli"),
+        (7, 24.5, "p", "/login", "success", 200, "POST", "cli"),
+        (7, 29.9, "p", "/items/7", "error_500", 500, "GET", None),
+        (7, 30.0, "p", "/items/7", "ok", 200, "GET", "cli"),
+        (7, 29.0, "q", "/items/9", "ok", 200, "GET", "web"),
     ]
-    schema = "run_id long, time double, ip string, endpoint string, status string, status_code int, method string, user_agent string"
-    out = feat.window_features(spark.createDataFrame(rows, schema)).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert r.requests_per_window == 4
-    assert r.login_attempts == 2
-    assert r.login_ratio == 0.5
-    assert r.failed_login_ratio == 0.5
-    assert r.unique_user_agents == 2
-    assert r.successful_requests == 2
-    assert r.error_requests == 1
-    assert r.error_ratio == 0.25
-    assert r.request_rate == 0.4
-    assert r.failed_logins == 1
-    assert r.successful_logins == 0
-    assert r.post_requests == 0
-    assert r.distinct_endpoints == 3
+    out = {(r.ip, r.window): r for r in feat.window_features(spark.createDataFrame(rows, LOG)).collect()}
+    assert {k: r.requests_per_window for k, r in out.items()} == {("p", 2): 3, ("p", 3): 1, ("q", 2): 1}
+    r = out["p", 2]
+    assert (r.login_attempts, r.failed_logins, r.successful_logins, r.successful_requests) == (2, 1, 1, 0)
+    assert (r.error_requests, r.post_requests, r.distinct_endpoints, r.unique_user_agents) == (2, 2, 2, 2)
+    assert [r.login_ratio, r.failed_login_ratio, r.error_ratio, r.request_rate] == pytest.approx([2 / 3, 0.5, 2 / 3, 0.3])
 
 
 def test_missing_columns_named_sorted(spark):
@@ -59,15 +51,12 @@ def test_normalize_odd_values(spark):
     assert r.is_error is False
 
 
-def test_rule_scores(spark):
-    rows = [(2, 0, 0.0, 0), (12, 0, 0.0, 0), (2, 4, 1.0, 0), (2, 0, 0.0, 4)]
-    df = spark.createDataFrame(
-        [(1, f"ip{i}", i, *r) for i, r in enumerate(rows)],
-        "run_id long, ip string, window long, requests_per_window long, failed_logins long, failed_login_ratio double, error_requests long",
-    )
-    out = {r.ip: r for r in feat.rule_scores(df).collect()}
-    assert [out[f"ip{i}"].y_pred for i in range(4)] == [0, 1, 1, 1]
-    assert [out[f"ip{i}"].score for i in range(4)] == pytest.approx([0.25, 1.5, 2.0, 4 / 3])
+def test_rule_score_is_the_worst_share_of_a_limit(spark):
+    limits = {"requests_per_window": 20, "failed_logins": 5, "failed_login_ratio": 0.8, "error_requests": 10}
+    rows = [(1, "calm", 0, 5, 1, 0.2, 3), (1, "guessing", 0, 5, 5, 0.5, 0), (1, "scanning", 0, 19, 0, 0.0, 17)]
+    schema = "run_id long, ip string, window long, requests_per_window long, failed_logins long, failed_login_ratio double, error_requests long"
+    out = {r.ip: (r.score, r.y_pred) for r in feat.rule_scores(spark.createDataFrame(rows, schema), limits=limits).collect()}
+    assert out == {"calm": (pytest.approx(0.3), 0), "guessing": (1.0, 1), "scanning": (pytest.approx(1.7), 1)}
 
 
 def _scored(spark, ys, preds, scores):
@@ -76,42 +65,28 @@ def _scored(spark, ys, preds, scores):
 
 
 def test_metrics_and_curves(spark):
-    scored = _scored(spark, [0, 1, 0, 1], [0, 1, 1, 0], [0.1, 0.9, 0.8, 0.2])
+    # Three anomalies score 5, 4 and 3; one normal row also scores 3.
+    scored = _scored(spark, [1, 1, 1, 0, 0, 0, 0], [1, 0, 1, 1, 0, 0, 0], [5.0, 3.0, 4.0, 3.0, 1.0, 2.0, 0.0])
     c = ev.confusion_counts(scored).collect()[0]
-    assert (c.true_negatives, c.false_positives, c.false_negatives, c.true_positives) == (1, 1, 1, 1)
+    assert (c.true_negatives, c.false_positives, c.false_negatives, c.true_positives) == (3, 1, 1, 2)
     m = ev.classification_metrics(scored).collect()[0]
-    assert (m.precision, m.recall, m.f1, m.accuracy) == (0.5, 0.5, 0.5, 0.5)
+    assert [m.precision, m.recall, m.f1, m.accuracy] == pytest.approx([2 / 3, 2 / 3, 2 / 3, 5 / 7])
     sweep = ev.threshold_sweep(scored)
     a = ev.curve_areas(sweep).collect()[0]
-    assert a.roc_auc == pytest.approx(0.75)
-    assert a.pr_auc == pytest.approx(19 / 24)
+    assert a.roc_auc == pytest.approx(11.5 / 12)
+    assert a.pr_auc == pytest.approx(23 / 24)
     b = ev.best_f1_threshold(sweep).collect()[0]
-    assert b.best_f1 == pytest.approx(0.8)
-    assert b.best_threshold == 0.2
-    pr = sorted(ev.pr_curve(sweep).collect(), key=lambda r: r.point_index)
-    got = [v for r in pr for v in (r.recall, r.precision)]
-    assert got == pytest.approx([1.0, 0.5, 1.0, 2 / 3, 0.5, 0.5, 0.5, 1.0, 0.0, 1.0])
+    assert (b.best_f1, b.best_threshold) == (pytest.approx(6 / 7), 3.0)
+    assert (b.best_true_negatives, b.best_false_positives, b.best_false_negatives, b.best_true_positives) == (3, 1, 0, 3)
     roc = sorted(ev.roc_curve(sweep).collect(), key=lambda r: r.point_index)
-    assert roc[0].fpr == 0.0 and roc[0].tpr == 0.0
-    assert (roc[-1].fpr, roc[-1].tpr) == (1.0, 1.0)
-
-
-def test_best_threshold_counts(spark):
-    scored = _scored(spark, [0, 1, 0, 1, 1], [0] * 5, [0.1, 0.9, 0.2, 0.8, 0.7])
-    b = ev.best_f1_threshold(ev.threshold_sweep(scored)).collect()[0]
-    assert b.best_f1 == pytest.approx(1.0)
-    assert b.best_threshold == 0.7
-    assert (b.best_true_negatives, b.best_true_positives) == (2, 3)
+    assert [(roc[i].fpr, roc[i].tpr) for i in (0, -1)] == [(0.0, 0.0), (1.0, 1.0)]
 
 
 def test_best_threshold_ties_go_low(spark):
-    # Thresholds 0.9 and 0.5 both give F1 = 2/3; the lower one wins.
-    scored = _scored(spark, [1, 0, 1, 0], [0] * 4, [0.9, 0.8, 0.5, 0.1])
-    sweep = ev.threshold_sweep(scored)
-    rows = {r.threshold: r for r in sweep.collect()}
-    assert rows[0.9].tp == 1 and rows[0.5].tp == 2
-    b = ev.best_f1_threshold(sweep).collect()[0]
-    assert b.best_threshold == 0.5
+    # One hit without a false alarm and two hits with two give the same F1 of 2/3.
+    scored = _scored(spark, [1, 0, 0, 1, 0], [0] * 5, [8.0, 7.0, 6.0, 5.0, 1.0])
+    b = ev.best_f1_threshold(ev.threshold_sweep(scored)).collect()[0]
+    assert (b.best_f1, b.best_threshold) == (pytest.approx(2 / 3), 5.0)
 
 
 def test_single_class_gives_nulls(spark):
@@ -146,33 +121,14 @@ def _drift_frame(spark, base, cur):
     )
 
 
-BASE = [(10, 1, 0.2), (11, 0, 0.18), (9, 1, 0.22), (10, 0, 0.2)]
 FEATS = ["requests_per_window", "failed_logins", "login_ratio"]
 
 
-def _detect(frame, threshold):
+def test_drift_in_baseline_deviations(spark):
+    # Baseline means 4, 2 and 0.5 with deviations 2, 2 and 0; a constant feature counts its plain difference.
+    frame = _drift_frame(spark, [(2, 0, 0.5), (2, 4, 0.5), (6, 0, 0.5), (6, 4, 0.5)], [(9, 3, 0.25), (11, 3, 0.25)])
     scores = dr.feature_drift(frame, features=FEATS, current_flag="is_current")
-    return dr.detect_drift(scores, threshold=threshold).collect()[0]
-
-
-def test_drift_absent(spark):
-    d = _detect(_drift_frame(spark, BASE, [(10, 0, 0.2), (10, 1, 0.2), (11, 1, 0.19), (9, 0, 0.21)]), 0.8)
-    assert d.is_drift is False
-    assert d.global_score < 0.8
-
-
-def test_drift_present(spark):
-    cur = [(35, 5, 0.75), (34, 4, 0.72), (36, 6, 0.77), (37, 5, 0.74)]
-    d = _detect(_drift_frame(spark, BASE, cur), 1.0)
-    assert d.is_drift is True
-    assert d.scores["requests_per_window"] == pytest.approx(36.0624, abs=1e-4)
-    assert d.scores["failed_logins"] == pytest.approx(9.0)
-    assert d.scores["login_ratio"] == pytest.approx(38.5373, abs=1e-4)
-    assert d.global_score == pytest.approx(27.8666, abs=1e-4)
-
-
-def test_drift_constant_baseline_uses_plain_difference(spark):
-    frame = _drift_frame(spark, [(5, 0, 0.1)] * 3, [(8, 0, 0.1)])
-    got = {r.feature: r.score for r in dr.feature_drift(frame, features=FEATS, current_flag="is_current").collect()}
-    assert got["requests_per_window"] == 3.0
-    assert got["failed_logins"] == 0.0
+    found = dr.detect_drift(scores, threshold=1.25).collect()[0]
+    assert found.scores == pytest.approx({"requests_per_window": 3.0, "failed_logins": 0.5, "login_ratio": 0.25})
+    assert found.global_score == pytest.approx(1.25) and found.is_drift
+    assert not dr.detect_drift(scores, threshold=1.3).collect()[0].is_drift
