@@ -68,7 +68,8 @@ class PieceModel:
             raise ValueError("pieces that go on after a blank are not supported")
         # No piece crosses the start of a blank, nor a line end if none holds one.
         lines = self._bytes and not any("\n" in p for p in self._scores)
-        self._words = WordEncoder(re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n" if lines else f"{BLANK}*[^{BLANK}]+|{BLANK}+"), self._encode_words)
+        words = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n" if lines else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+        self._words = WordEncoder(words.findall, self._encode_words)
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""

@@ -8,7 +8,7 @@ under Spark's commit protocol and can live in any store that Spark reaches.
 from __future__ import annotations
 
 import os
-import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,21 +24,49 @@ from loglens.llm.words import WordEncoder
 END_ID = 2
 SHARD_TOKENS = 1 << 20
 SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, lengths array<long>, n_tokens long, tokens binary"
-# Words end at blanks and line ends, and between letters and a comma or full stop that ends the word.
-WORD = re.compile(r"[^\W\d_]++(?=[.,]?[ \n])|[^ \n]+")
+
+
+def _split(text: str) -> list[str]:
+    return text.replace("\n", " ").split(" ")
+
+
+def _simplify(word: str) -> tuple[str, ...]:
+    """Letters in lower case, and apart from a comma or full stop after them."""
+    letters = word[:-1] if word[-1:] in (".", ",") else word
+    # These two letters change with their neighbours or into several characters.
+    if not letters.isalpha() or "Σ" in letters or "İ" in letters:
+        return (word,)
+    return (letters.lower(), word[-1]) if len(letters) < len(word) else (letters.lower(),)
 
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_path: str) -> tuple[WordEncoder, int]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    model = tokenizer.model
+
+    # How the tokenizer writes the bytes of two-byte characters.
+    level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    signs = {b: s for c in map(chr, range(0x80, 0x800)) for b, s in zip(c.encode(), level.pre_tokenize_str(c)[0][0], strict=True)}
+
+    def as_bytes(word: str) -> str | None:
+        """``word`` as the model sees it, if it passes normalising and splitting unchanged."""
+        if not (word.isalpha() and word.islower()):
+            return None
+        if word.isascii():
+            return word
+        plain = max(word) < "\u0800" and unicodedata.is_normalized("NFC", word)
+        return word.encode().decode("latin-1").translate(signs) if plain else None
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        plain = list(map(as_bytes, words))
+        others = [word for word, seen in zip(words, plain, strict=True) if seen is None]
+        rest = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return (next(rest).ids if seen is None else [token.id for token in model.tokenize(seen)] for seen in plain)
 
-    return WordEncoder(WORD, encode), max(1, (tokenizer.get_vocab_size() - 1).bit_length())
+    return WordEncoder(_split, encode, _simplify), max(1, (tokenizer.get_vocab_size() - 1).bit_length())
 
 
 def write_token_shards(
@@ -46,8 +74,8 @@ def write_token_shards(
 ) -> None:
     """Encode every text, null texts as empty, and write shards below ``path`` in ascending id order.
 
-    ``end_id`` follows each document.  The tokenizer must drop white space and
-    split words from punctuation, so that no token crosses a word's end.
+    ``end_id`` follows each document.  The tokenizer must work on bytes, ignore
+    case, drop white space and split words from punctuation.
     Rows with equal ids are ordered by text; null ids come first.
     """
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -14,24 +14,44 @@ CACHED_WORDS = 1_000_000
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words it has seen.
 
-    ``pattern`` cuts a text into words at places no token can cross, so that
-    the ids of a text are those of its words in turn.  ``encode_words`` returns
-    the ids of several words.  The memory of words only saves time.
+    ``split`` cuts a text into words at places no token can cross, so that the
+    ids of a text are those of its words in turn.  ``encode_words`` returns the
+    ids of several words.  ``simplify`` may name simpler words whose ids make
+    up those of a word, so that fewer need encoding.  The memory of words only
+    saves time.
     """
 
-    def __init__(self, pattern: re.Pattern[str], encode_words: Callable[[list[str]], Iterable[list[int]]]):
-        self._words = pattern.findall
+    def __init__(
+        self,
+        split: Callable[[str], list[str]],
+        encode_words: Callable[[list[str]], Iterable[list[int]]],
+        simplify: Callable[[str], tuple[str, ...]] = lambda word: (word,),
+    ):
+        self._split = split
         self._encode_words = encode_words
+        self._simplify = simplify
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = self._words(text)
-        new = list(set(words).difference(self._known))
-        if len(self._known) + len(new) > CACHED_WORDS:
-            self._known.clear()
-            new = list(set(words))
+        """The ids of ``text`` as unsigned 32-bit integers."""
+        words = self._split(text)
+        ids = list(map(self._known.get, words))
+        try:
+            found = b"".join(ids)
+        except TypeError:  # some words are new
+            new = {word for word, known in zip(words, ids, strict=True) if known is None}
+            if len(self._known) + 2 * len(new) > CACHED_WORDS:
+                self._known.clear()
+                new = set(words)
+            self._learn(new)
+            found = b"".join(map(self._known.__getitem__, words))
+        return np.frombuffer(found, dtype="u4")
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {word: self._simplify(word) for word in words}
+        new = list({part for some in parts.values() for part in some if part not in self._known})
         if new:
             for word, ids in zip(new, self._encode_words(new), strict=True):
-                self._known[word] = np.array(ids, dtype="<u4").tobytes()
-        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), dtype="<u4")
+                self._known[word] = array("I", ids).tobytes()
+        for word, some in parts.items():
+            self._known[word] = b"".join(map(self._known.__getitem__, some))
