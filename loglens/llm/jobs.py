@@ -26,10 +26,9 @@ def vocabulary(name: str) -> str:
 
 def encoded_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives the text back."""
-    path = model_path or vocabulary(PIECE_MODEL)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = pieces.decode_ids(pieces.encode_texts(docs, path), path)
-    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("round_trip"), "piece_ids")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode_texts(docs, model_path or vocabulary(PIECE_MODEL), check_col="round_trip")
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "round_trip", "piece_ids")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

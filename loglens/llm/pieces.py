@@ -23,8 +23,10 @@ from loglens.llm.words import WordEncoder
 BLANK = "▁"
 # How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
+# Words take more memory here than in ``words``, as the blank sign doubles the size of a string.
+CACHED_WORDS = 600_000
 # Remembered decisions on neighbouring pieces; forgetting them costs time only.
-CACHED_PAIRS = 2_000_000
+CACHED_PAIRS = 300_000
 
 
 class PieceModel:
@@ -69,15 +71,15 @@ class PieceModel:
         # No piece crosses the start of a blank, nor a line end if none holds one.
         lines = self._bytes and not any("\n" in p for p in self._scores)
         words = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n" if lines else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-        self._words = WordEncoder(words.findall, self._encode_words)
+        self._words = WordEncoder(words.findall, self._encode_words, cached_words=CACHED_WORDS)
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
         return self._words.encode(self._normalize(text))
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """The normalised text that ``ids`` stand for."""
-        text = b"".join(map(self._surfaces.__getitem__, ids)).decode("utf-8", "replace")
+        text = b"".join(map(self._surfaces.__getitem__, np.asarray(ids).tolist())).decode("utf-8", "replace")
         return text[1:] if self._prefixed and text.startswith(" ") else text
 
     def _merged(self, text: str) -> list[str]:
@@ -137,19 +139,26 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "piece_ids", check_col: str | None = None) -> DataFrame:
     """``docs`` with the piece ids of each whole text in ``ids_col``, which replaces a column of that name.
 
-    A null or empty text gives an empty list.  ``model_path`` must be readable on every executor.
+    A null or empty text gives an empty list.  ``check_col`` names a column that
+    tells whether decoding the ids gives the text back.  ``model_path`` must be
+    readable on every executor.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, same boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = load_model(model_path)
         for texts in batches:
-            yield pd.Series([model.encode(t).astype("int32") if t else np.empty(0, "int32") for t in texts], dtype=object)
-
-    return docs.withColumn(ids_col, encode(F.col(text_col)))
+            ids = [model.encode(t).astype("int32") if t else np.empty(0, "int32") for t in texts]
+            same = [not check_col or model.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same": same})
+
+    # Called so, Spark does not encode again for every use of the result.
+    encoded = docs.withColumn("_encoded", encode.asNondeterministic()(F.col(text_col)))
+    made = {ids_col: F.col("_encoded.ids")} | ({check_col: F.col("_encoded.same")} if check_col else {})
+    return encoded.withColumns(made).drop("_encoded")
 
 
 def decode_ids(docs: DataFrame, model_path: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:

@@ -26,7 +26,9 @@ class WordEncoder:
         split: Callable[[str], list[str]],
         encode_words: Callable[[list[str]], Iterable[list[int]]],
         simplify: Callable[[str], tuple[str, ...]] = lambda word: (word,),
+        cached_words: int = CACHED_WORDS,
     ):
+        self._cached_words = cached_words
         self._split = split
         self._encode_words = encode_words
         self._simplify = simplify
@@ -40,7 +42,7 @@ class WordEncoder:
             found = b"".join(ids)
         except TypeError:  # some words are new
             new = {word for word, known in zip(words, ids, strict=True) if known is None}
-            if len(self._known) + 2 * len(new) > CACHED_WORDS:
+            if len(self._known) + 2 * len(new) > self._cached_words:
                 self._known.clear()
                 new = set(words)
             self._learn(new)
