@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import decontaminate, jobs, personal_data, pieces, simhash, toxicity
-from loglens.session import work_path
+from loglens.session import apply_recommended_conf, work_path
 from loglens.sources.tables import read_table, written
 
 
@@ -37,6 +37,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document."""
+    apply_recommended_conf(spark)
     encoded = pieces.encode_texts(docs, jobs.vocabulary(jobs.PIECE_MODEL))
     return encoded.select("doc_id", "lang", "source", F.size("piece_ids").alias("n_pieces"), "piece_ids")
 

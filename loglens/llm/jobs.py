@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import decontaminate, embeddings, licenses, personal_data, pieces, sharding, simhash, token_files, toxicity
-from loglens.session import work_path
+from loglens.session import apply_recommended_conf, work_path
 from loglens.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -26,6 +26,7 @@ def vocabulary(name: str) -> str:
 
 def encoded_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    apply_recommended_conf(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = pieces.encode_texts(docs, model_path or vocabulary(PIECE_MODEL), check_col="round_trip")
     return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "round_trip", "piece_ids")
