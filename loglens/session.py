@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Long texts pass through Python in small batches, so that workers need little memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
