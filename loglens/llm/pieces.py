@@ -10,8 +10,9 @@ order would leave apart, which makes the result that of the merges themselves.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,14 @@ CACHED_WORDS = 600_000
 CACHED_PAIRS = 300_000
 
 
+def _joined(characters: Iterable[str], pieces: Iterable[str]) -> set[str]:
+    """``characters`` and all others that pieces join to them, directly or through others."""
+    found, sets = set(characters), [set(p) - {BLANK} for p in pieces]
+    while more := {c for chars in sets if not found.isdisjoint(chars) for c in chars} - found:
+        found |= more
+    return found
+
+
 class PieceModel:
     """A SentencePiece model file of the unigram or byte-pair kind."""
 
@@ -68,9 +77,14 @@ class PieceModel:
         self._apart: dict[tuple[str, str], bool] = {}
         if any(BLANK in p.lstrip(BLANK) for p in self._scores):
             raise ValueError("pieces that go on after a blank are not supported")
-        # No piece crosses the start of a blank, nor a line end if none holds one.
-        lines = self._bytes and not any("\n" in p for p in self._scores)
-        words = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n" if lines else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+        # No piece crosses the start of a blank, and with bytes for unknown characters, words also end
+        # at line ends and where marks that no piece joins to other characters begin or end.
+        cuts = f"{BLANK}*[^{BLANK}]+|{BLANK}+"
+        if self._bytes:
+            marks = re.escape("".join(sorted(_joined(punctuation, self._scores))))
+            line = "" if any("\n" in p for p in self._scores) else "\n"
+            cuts = f"{BLANK}*[^{BLANK}{line}{marks}]+|{BLANK}*[{marks}]+|{BLANK}+" + (line and f"|{line}")
+        words = re.compile(cuts)
         self._words = WordEncoder(words.findall, self._encode_words, cached_words=CACHED_WORDS)
 
     def encode(self, text: str) -> np.ndarray:
@@ -84,28 +98,32 @@ class PieceModel:
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after merging neighbours, best-scored and then leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self._scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if score == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score = list(text), self._scores.get
+        joined = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while joined and (best := max(joined)) > -np.inf:
+            at = joined.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            if at:
+                joined[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(joined):
+                joined[at] = score(parts[at] + parts[at + 1], -np.inf)
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging leaves ``left`` and ``right`` as they are (``left`` may be empty)."""
-        known = self._apart.get((left, right))
-        if known is None:
-            if len(self._apart) >= CACHED_PAIRS:
-                self._apart.clear()
-            known = self._apart[left, right] = self._merged(left + right) == ([left, right] if left else [right])
+        if left and left + right in self._scores:
+            return False
+        if len(self._apart) >= CACHED_PAIRS:
+            self._apart.clear()
+        known = self._apart[left, right] = self._merged(left + right) == ([left, right] if left else [right])
         return known
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         return [self._best_path(word) for word in words]
 
     def _best_path(self, word: str) -> list[int]:
-        size, scores = len(word), self._scores
+        size, scores, merges, apart = len(word), self._scores, self._merges, self._apart
         best = [-np.inf] * (size + 1)
         best[0] = 0.0
         back: list[tuple[int, int, str]] = [(0, 0, "")] * (size + 1)  # start, id and text of the last piece
@@ -116,8 +134,14 @@ class PieceModel:
             for i, piece, length, score in pieces:
                 start = end - length
                 total = best[start] + score
-                if total > best[end] and (not self._merges or self._stay_apart(back[start][2], piece)):
+                if total > best[end]:
+                    if merges:
+                        pair = back[start][2], piece
+                        if not (apart[pair] if pair in apart else self._stay_apart(*pair)):
+                            continue
                     best[end], back[end] = total, (start, i, piece)
+                    if merges:
+                        break  # merging knows one way to each position
             if word[end - 1] not in scores and best[end - 1] + self._unknown_score > best[end]:
                 best[end], back[end] = best[end - 1] + self._unknown_score, (end - 1, self._unknown, "")
         ids: list[int] = []

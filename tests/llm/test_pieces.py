@@ -20,7 +20,7 @@ def model_path():
 def texts():
     """Made-up strings of pieces, blanks, unknown characters and long runs."""
     random.seed(11)
-    parts = ["the", "ing", "Wort", " ", "  ", "\n", "\t", "é", "漢", "🙂", "▁", "0", "1", ".", ",", "=="]
+    parts = ["the", "ing", "Wort", " ", "  ", "\n", "\t", "é", "漢", "🙂", "▁", "0", "1", ".", ",", "==", "²", "…", "'s", "é.g"]
     return ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(400)] + [" " * 40 + "x", "a" * 3000, "ab" * 500]
 
 
