@@ -50,14 +50,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Rows (doc_id, bits): one per row of ``docs``, repeated and null ids included."""
-
+def _bits(shingle_words: int):
     @F.pandas_udf("long")
     def bits(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), bits(F.col(text_col)).alias("bits"))
+    return bits
+
+
+def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Rows (doc_id, bits): one per row of ``docs``, repeated and null ids included."""
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), _bits(shingle_words)(F.col(text_col)).alias("bits"))
 
 
 def _tiles(distinct: DataFrame) -> DataFrame:
@@ -90,6 +93,22 @@ def _compare(max_distance: int):
     return compare
 
 
+def _linked(marked: DataFrame, max_distance: int) -> DataFrame:
+    """Rows (bits, root, component_id), one per distinct fingerprint of ``marked``.
+
+    ``root`` names the group of linked fingerprints and ``component_id`` is the
+    smallest id in it, null where no row of the group has one.
+    """
+    classes = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    tiles = _tiles(classes)
+    pairs = near_block_pairs(tiles, PARTS, max_distance, power=1)
+    links = paired_blocks(tiles, pairs, ["codes"]).mapInPandas(_compare(max_distance), "a long, b long")
+    parts = connected_components(links)
+    roots = classes.join(parts, classes.bits == parts.node, "left").select("bits", F.coalesce("component", "bits").alias("root"), "first_id")
+    named = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return roots.join(named, "root").select("bits", "root", "component_id")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -106,25 +125,27 @@ def near_duplicate_groups(
     Copies meet as one fingerprint, so a group of copies costs one comparison.
     """
     marked = materialize(with_fingerprints(docs, id_col, text_col, shingle_words))
-    classes = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    tiles = _tiles(classes)
-    pairs = near_block_pairs(tiles, PARTS, max_distance, power=1)
-    links = paired_blocks(tiles, pairs, ["codes"]).mapInPandas(_compare(max_distance), "a long, b long")
-    parts = connected_components(links)
-    roots = classes.join(parts, classes.bits == parts.node, "left").select("bits", F.coalesce("component", "bits").alias("root"), "first_id")
-    named = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_class = roots.join(named, "root").select("bits", "component_id")
-    return marked.join(of_class, "bits").select(
+    return marked.join(_linked(marked, max_distance), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat that id are copies too, and one of them stays.  Rows
-    without an id stay only where their whole group has none.
+    Groups are told apart by their texts, not by ids: texts that share an id, or
+    have none, all stay if they are no near duplicates.  A row without an id
+    stays only where its whole group has none.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **settings)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id")), "left_semi").dropDuplicates([id_col])
+    marked = materialize(with_fingerprints(docs, id_col, text_col, shingle_words))
+    groups = _linked(marked, max_distance).toDF("_group_bits", "_root", "_kept_id")
+    # The id is part of the join key, so that a large group of copies is not dealt to one task.
+    kept = (F.col("_bits") == F.col("_group_bits")) & F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id"))
+    with_bits = docs.withColumn("_bits", _bits(shingle_words)(F.col(text_col)))
+    return with_bits.join(groups, kept).dropDuplicates(["_root"]).select(*docs.columns)

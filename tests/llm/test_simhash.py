@@ -58,5 +58,13 @@ def test_repeated_and_missing_ids(spark):
     assert sorted((r.doc_id for r in simhash.keep_one_per_group(docs).collect()), key=str) == [1, None]
 
 
+def test_different_texts_with_one_id_or_none_all_stay(spark):
+    texts = ["alpha beta gamma delta", "one two three four five", "red green blue white black", "north east south west"]
+    rows = [(None, t) for t in texts[:3]] + [(7, texts[3]), (7, "up down left right"), (None, texts[3]), (None, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted(rows[:5], key=str)
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
