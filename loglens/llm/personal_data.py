@@ -141,7 +141,7 @@ def with_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str =
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Most texts lack the one character or digit run a kind needs and skip its expressions.
-    hints = {"email": text.contains("@"), "phone": text.contains("+"), "ip": text.rlike(r"[0-9]\.[0-9]")}
+    hints = {"email": text.contains("@"), "phone": text.contains("+"), "ip": text.rlike(r"[0-9]\.[0-9]"), "card": text.rlike("[0-9][ -]?[0-9]")}
     none = F.expr(f"cast(array() as array<{SPAN}>)")
     each = [F.when(hints.get(k.name, text.rlike("[0-9]{2}")), _spans(text, i, k)).otherwise(none) for i, k in enumerate(KINDS)]
     return docs.withColumn(spans_col, F.array_sort(F.concat(*each)))

@@ -49,6 +49,12 @@ def test_checked_and_context_kinds(spark):
     assert [[s.kind for s in r.personal_data] for r in found] == [["account"], [], ["social_security"], []]
 
 
+def test_card_with_a_separator_after_every_digit(spark):
+    # Made-up use of a well-known test number.
+    rows = [(" ".join("4242424242424242"),), ("-".join("4242424242424242"),)]
+    assert [r.text for r in redact(spark.createDataFrame(rows, "text string")).collect()] == ["[CARD]", "[CARD]"]
+
+
 def test_context_raises_the_score(spark):
     rows = [("phone: +1 (555) 010-0199",), ("+1 (555) 010-0199",)]
     with_word, without = with_personal_data(spark.createDataFrame(rows, "text string")).collect()
