@@ -2,7 +2,7 @@
 
 Regular expressions propose spans.  Checks confirm them: the Luhn sum of card
 numbers, the remainder modulo 97 of bank accounts, the ranges of address
-parts.  Words just before a span raise its score.  Positions come from the
+parts.  Words just before a span, or before the list it is in, raise its score.  Positions come from the
 lengths of what lies between matches, as SQL functions return no offsets.
 """
 
@@ -18,6 +18,41 @@ from pyspark.sql import functions as F
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 50
 CONTEXT_BONUS = 0.4
+#: What stands between the members of a list; they share the context of the first.
+LIST_GAP = r"^[^\p{L}\p{N}]*+(?:(?:and|or)[^\p{L}\p{N}]++)?$"
+
+#: Countries by the length of their international bank account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers of exactly their country's length, in groups of four or unbroken."""
+
+    def body(length: int) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    each = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}{body(length)}" for length, countries in ACCOUNT_LENGTHS.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{each})(?![A-Za-z0-9])"
 
 
 def _digits(value: Column) -> Column:
@@ -78,7 +113,7 @@ KINDS = [
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(9, 15), 0.6, r"phone|\btel|mobile|call|fax"),
     Kind(
         "account",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _account_pattern(),
         account_valid,
         0.6,
         r"iban|account|bank",
@@ -102,22 +137,21 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     found = F.arrays_zip(
         F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value")
     )
-    walked = F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,value:string,near:string>>)").alias("spans")),
-        lambda done, x: F.struct(
-            (done["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-            F.when(
-                x["value"].isNotNull(),
-                F.concat(
-                    done["spans"],
-                    F.array(F.struct((done["at"] + F.length(x["gap"])).alias("start"), x["value"].alias("value"), F.right(x["gap"], F.lit(CONTEXT_CHARS)).alias("near"))),
-                ),
-            )
-            .otherwise(done["spans"])
-            .alias("spans"),
-        ),
-    )["spans"]
+
+    def step(done: Column, x: Column) -> Column:
+        start = done["at"] + F.length(x["gap"])
+        before = F.right(F.concat(done["near"], done["value"], x["gap"]), F.lit(CONTEXT_CHARS))
+        near = F.when((done["value"] != "") & x["gap"].rlike(LIST_GAP), done["near"]).otherwise(before)
+        span = F.struct(start.alias("start"), x["value"].alias("value"), near.alias("near"))
+        return F.struct(
+            (start + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
+            near.alias("near"),
+            F.coalesce(x["value"], F.lit("")).alias("value"),
+            F.when(x["value"].isNotNull(), F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"),
+        )
+
+    nothing = F.expr("cast(array() as array<struct<start:int,value:string,near:string>>)")
+    walked = F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("near"), F.lit("").alias("value"), nothing.alias("spans")), step)["spans"]
     scored = F.transform(
         F.filter(walked, lambda s: kind.valid(s["value"])),
         lambda s: F.struct(

@@ -55,6 +55,22 @@ def test_card_with_a_separator_after_every_digit(spark):
     assert [r.text for r in redact(spark.createDataFrame(rows, "text string")).collect()] == ["[CARD]", "[CARD]"]
 
 
+def test_every_member_of_a_list_has_its_context(spark):
+    # Made-up numbers.
+    numbers = [f"{n}-45-6789" for n in range(123, 143)]
+    rows = [("SSN: " + ", ".join(numbers) + " and 234-56-7891",), ("SSN of A 123-45-6789, of B 234-56-7891",), ("part " + ", ".join(numbers),)]
+    found = with_personal_data(spark.createDataFrame(rows, "text string")).collect()
+    assert [len(r.personal_data) for r in found] == [21, 2, 0]
+
+
+def test_account_ends_at_its_countrys_length(spark):
+    # Account numbers from the published examples of the format.
+    spanish, austrian = "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201"
+    rows = [(f"{spanish} BIC X",), (f"{austrian} 12 BANK",), (f"{spanish} {austrian} NO93 8601 1117 947",), (spanish.replace(" ", "") + " OR",)]
+    clean = [r.text for r in redact(spark.createDataFrame(rows, "text string")).collect()]
+    assert clean == ["[ACCOUNT] BIC X", "[ACCOUNT] 12 BANK", "[ACCOUNT] [ACCOUNT] [ACCOUNT]", "[ACCOUNT] OR"]
+
+
 def test_context_raises_the_score(spark):
     rows = [("phone: +1 (555) 010-0199",), ("+1 (555) 010-0199",)]
     with_word, without = with_personal_data(spark.createDataFrame(rows, "text string")).collect()
