@@ -1,4 +1,12 @@
-"""Texts and notices of common licences, by SPDX identifier."""
+"""Texts and notices of common licences, by SPDX identifier.
+
+Long texts are files in the folder ``license_files``.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL"""
@@ -76,7 +84,13 @@ use this software in a product, an acknowledgment in the product documentation w
 # What stands in "Licensed under ..." for each licence.
 NOTICE_NAMES = {
     "MIT": ["the MIT License", "MIT"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "Apache 2.0", "Apache-2.0"],
+    "Apache-2.0": [
+        "the Apache License, Version 2.0",
+        'the Apache License, Version 2.0 (the "License")',
+        'the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "Apache 2.0",
+        "Apache-2.0",
+    ],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License"],
     "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License"],
     "ISC": ["the ISC License"],
@@ -92,8 +106,23 @@ NOTICE_NAMES = {
 }
 
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> dict[str, str]:
+    """The licences kept as files."""
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files(__package__).joinpath("license_files").iterdir() if f.name.endswith(".txt")}
+
+
+def _forms(text: str) -> set[str]:
+    """A text as published, with bullets for numbers, and without the advice that follows its terms."""
+    terms, end, _ = text.partition(END_OF_TERMS)
+    return {text, re.sub(r"(?m)^[0-9]\. ", "", text), terms, terms + end}
+
+
 def known_texts() -> list[tuple[str, str]]:
     """(identifier, text) of every licence text and notice."""
+    texts = {**FULL_TEXTS, **long_texts()}
     notices = [(i, f"Licensed under {name}") for i, names in NOTICE_NAMES.items() for name in names]
-    tags = [(i, f"SPDX-License-Identifier: {i}") for i in {**FULL_TEXTS, **NOTICE_NAMES}]
-    return [*FULL_TEXTS.items(), *notices, *tags]
+    tags = [(i, f"SPDX-License-Identifier: {i}") for i in {**texts, **NOTICE_NAMES}]
+    return [*((i, form) for i, text in texts.items() for form in sorted(_forms(text))), *notices, *tags]

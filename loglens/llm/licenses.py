@@ -1,7 +1,7 @@
 """Licence texts and notices in documents, by canonical digest.
 
-Texts are brought to one form: case, punctuation, copyright lines and
-equivalent spellings do not count.  The digests of whole documents and of
+Texts are brought to one form: case, punctuation, titles, copyright statements
+and equivalent spellings do not count.  The digests of whole documents and of
 their lines are then joined with those of the known licences.
 """
 
@@ -22,21 +22,46 @@ EQUIVALENT = {
     "organisation": "organization",
     "favour": "favor",
     "whilst": "while",
+    "https": "http",
+    # Editions of the GNU licences differ in these.
+    "gnu library general": "gnu lesser general",
+    "gnu org philosophy": "gnu org licenses",
+    "if not write to the free software foundation inc": "if not see http www gnu org licenses",
+    "conditions appendix how to": "conditions how to",
+    "moe ghoul": "ty coon",
     "released under": "licensed under",
     "distributed under": "licensed under",
     "available under": "licensed under",
 }
 OPENING = "^(?:(?:this|the) (?:work|software|file|project|program|code|package|document|text|content) is )?licensed under (?:the |an? )?(?:terms of )?(?:the )?"
 
+# Where a licence begins on the line of a copyright statement.
+GRANT = (
+    r"(?<!\b(?:not|never|longer|formerly|previously|be) )\b(?:licensed|released|distributed|available) under "
+    r"|spdx-license-identifier|permission (?:is hereby granted|to use)|redistribution and use|this software is provided"
+)
+# A "(c)" may also number a clause, as it does in three of the texts.
+COPYRIGHT = rf"(?m)^[^\p{{L}}\n(©]*(?:copyright\s*(?:\(c\)|©|[0-9<{{\[])|\(c\)\s(?!you must retain|under patent claims|the licenses granted|representations)|©)(?:(?!{GRANT})[^\n])*+"
+# Short licences come with or without a title, such as 'BSD 3-Clause "New" or "Revised" License'.
+TITLE = (
+    "^(?:(?:the|mit|x11|expat|isc|zlib|libpng|bsd|0bsd|zero|[0-3]|clause|new|or|revised|modified|simplified|license) )++"
+    "(?=permission |redistribution |this software is provided )"
+)
+# The publisher of the GNU licences has moved several times.
+ADDRESS = r"\b(?:51 franklin st|59 temple pl|675 mass ave)[a-z0-9 ]{0,60}? usa\b|\bhttp fsf org\b"
+# Owners put their own names into these places.
+PARTIES = r"(neither the name of|software is provided by|in no event shall) [^\n]{1,200}? (nor the names? of|as is and any express|be liable for)"
+
 
 def canonical(text: Column) -> Column:
     """The form in which licence texts are compared."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n(©]*(?:copyright\s*(?:\(c\)|©|[0-9<\[])|\(c\)\s|©)[^\n]*$", "")
+    plain = F.regexp_replace(F.lower(text), COPYRIGHT, "")
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for other, kept in EQUIVALENT.items():
         plain = F.replace(plain, F.lit(other), F.lit(kept))
-    plain = F.trim(F.replace(plain, F.lit("all rights reserved"), F.lit("")))
-    return F.regexp_replace(plain, OPENING, "licensed under ")
+    plain = F.trim(F.regexp_replace(plain, f" ?(?:all rights reserved|{ADDRESS})", ""))
+    plain = F.regexp_replace(plain, PARTIES, "$1 $2")
+    return F.regexp_replace(F.regexp_replace(plain, TITLE, ""), OPENING, "licensed under ")
 
 
 def digest(text: Column) -> Column:
