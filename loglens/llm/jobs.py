@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontaminate, embeddings, licenses, personal_data, pieces, sharding, simhash, token_files, toxicity
+from loglens.llm import (
+    decontaminate,
+    embeddings,
+    lexical_search,
+    licenses,
+    multi_index,
+    personal_data,
+    pieces,
+    prefix_tree,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from loglens.session import apply_recommended_conf, work_path
 from loglens.sources.tables import read_table
 
@@ -87,3 +100,24 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of each document."""
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, weighing rare terms more."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of shared beginnings of conversations with borrowed openings.
+
+    Each conversation takes its first turns, up to eight, from the one whose id
+    is the next lower multiple of five.
+    """
+    conv_id = F.col("conv_id")
+    opening = F.crc32(conv_id.cast("string").cast("binary")) % 9
+    return prefix_tree.prefix_tree(read_table(spark, data_dir, "conversations"), base=conv_id - conv_id % 5, head=opening)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return multi_index.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
