@@ -32,6 +32,12 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches small enough for long texts; worker processes never give memory back."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared work folder: the one ``spark.checkpoint.dir`` names.
 
