@@ -54,8 +54,9 @@ def _placed(turns: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = turns.where("conv_id is not null").select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
-    order = ["conv_id", "turn", "role", "text"]
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Bounds of ranges are kept on the driver, so they only hold the beginning of a text.
+    beginning = F.substring(F.concat("role", F.lit("\0"), "text"), 1, 32)
+    ranged = rows.repartitionByRange("conv_id", "turn", beginning).sortWithinPartitions("conv_id", "turn", "role", "text")
     # A role's length before it keeps role and text apart.
     digest = F.sha2(F.concat(F.length("role").cast("string"), F.lit(":"), F.col("role"), F.col("text")), 256)
     words = [F.conv(F.substring(digest, 16 * i + 1, 16), 16, -10).cast("long").alias(w) for i, w in enumerate(WORDS)]
