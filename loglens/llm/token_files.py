@@ -10,12 +10,12 @@ from __future__ import annotations
 import os
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import wavelet
@@ -23,7 +23,10 @@ from loglens.llm.words import WordEncoder
 
 END_ID = 2
 SHARD_TOKENS = 1 << 20
-SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, lengths array<long>, n_tokens long, tokens binary"
+# The first ``missing`` documents of a shard have no id; ``before`` counts the tokens of earlier shards of its part.
+SHARD_SCHEMA = "part int, shard int, missing int, doc_ids array<long>, lengths array<long>, before long, n_tokens long, tokens binary"
+# Made-up words by which a tokenizer is judged: cases, accents, marks, digits and white space.
+PROBES = ["Hello hello, HELLO.", "It's x-ray no. 42, a_b (c)", "Éte\u0301 Straße Ωmega Да, да.", "one\ttwo\n\n three  four ", "漢字 ١٢ 🙂.", "...a..b"]
 
 
 def _split(text: str) -> list[str]:
@@ -40,7 +43,12 @@ def _simplify(word: str) -> tuple[str, ...]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_path: str) -> tuple[WordEncoder, int]:
+def _encoder(tokenizer_path: str) -> tuple[Callable[[str], np.ndarray], int]:
+    """A function from text to ids, and the bits that an id needs.
+
+    Texts are encoded word by word, which is much faster, if the tokenizer
+    treats words as ``_split`` and ``_simplify`` do.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
     from tokenizers import Tokenizer, pre_tokenizers
 
@@ -66,7 +74,12 @@ def _encoder(tokenizer_path: str) -> tuple[WordEncoder, int]:
         rest = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
         return (next(rest).ids if seen is None else [token.id for token in model.tokenize(seen)] for seen in plain)
 
-    return WordEncoder(_split, encode, _simplify), max(1, (tokenizer.get_vocab_size() - 1).bit_length())
+    def encode_whole(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    by_word = WordEncoder(_split, encode, _simplify).encode
+    alike = all(np.array_equal(by_word(probe), encode_whole(probe)) for probe in PROBES)
+    return by_word if alike else encode_whole, max(1, (tokenizer.get_vocab_size() - 1).bit_length())
 
 
 def write_token_shards(
@@ -74,37 +87,40 @@ def write_token_shards(
 ) -> None:
     """Encode every text, null texts as empty, and write shards below ``path`` in ascending id order.
 
-    ``end_id`` follows each document.  The tokenizer must work on bytes, ignore
-    case, drop white space and split words from punctuation.
-    Rows with equal ids are ordered by text; null ids come first.
+    ``end_id`` follows each document.  Rows with equal ids are ordered by a hash
+    of the text, so that many of them share the work; null ids come first.
     """
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, planes = _encoder(tokenizer_path)
+        encode, planes = _encoder(tokenizer_path)
         planes = max(planes, end_id.bit_length())
         end = np.array([end_id], dtype="<u4")
-        ids, lengths, tokens, held, made = [], [], [], 0, 0
+        ids, missing, lengths, tokens, held, before, made = [], 0, [], [], 0, 0, 0
 
         def shard() -> pd.DataFrame:
             packed = wavelet.pack(np.concatenate(tokens), planes)
-            return pd.DataFrame([{"part": part, "shard": made, "doc_ids": ids, "lengths": lengths, "n_tokens": held, "tokens": packed}])
+            found = {"part": part, "shard": made, "missing": missing, "doc_ids": ids, "lengths": lengths, "before": before, "n_tokens": held, "tokens": packed}
+            return pd.DataFrame([found])
 
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else 0
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
-                encoded = encoder.encode(text)
+            for doc_id, known, text in zip(batch["doc_id"], batch["known"], batch["text"], strict=True):
+                encoded = encode(text)
                 if held and held + len(encoded) >= SHARD_TOKENS:
                     yield shard()
-                    ids, lengths, tokens, held, made = [], [], [], 0, made + 1
-                ids.append(None if pd.isna(doc_id) else int(doc_id))
+                    ids, missing, lengths, tokens, held, before, made = [], 0, [], [], 0, before + held, made + 1
+                ids.append(doc_id)
+                missing += not known
                 lengths.append(len(encoded) + 1)
                 tokens += [encoded, end]
                 held += len(encoded) + 1
         if held:
             yield shard()
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    doc_id, text = F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit(""))
+    order = ["known", "doc_id", "hash"]
+    texts = docs.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNotNull().alias("known"), text.alias("text"), F.xxhash64(text).alias("hash"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("hash")
     ordered.withColumn("part", F.spark_partition_id()).mapInPandas(shards, SHARD_SCHEMA).write.parquet(path)
 
 
@@ -134,19 +150,23 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_starts(spark: SparkSession, path: str) -> DataFrame:
-    """Shards with the number of tokens in all earlier ones: sums per written part first, then within it."""
+    """Shards with the number of tokens in all earlier ones.
+
+    One total per part, a number for each task that wrote, is all that has to
+    be gathered; the shards stay where they are.
+    """
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    sizes = shards.select("part", "shard", "n_tokens")
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).join(parts, "part")
-    return shards.join(starts.select("part", "shard", (F.col("before") + F.col("inside")).alias("start")), ["part", "shard"])
+    totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
+    earlier = np.cumsum([0, *[row.n for row in totals]]).tolist()
+    starts = spark.createDataFrame([(row.part, n) for row, n in zip(totals, earlier, strict=False)], "part int, earlier long")
+    return shards.join(F.broadcast(starts), "part").withColumn("start", F.col("earlier") + F.col("before"))
 
 
 def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.Series, np.ndarray, list[np.ndarray]]]:
     for batch in batches:
-        for doc_ids, lengths, start, data in zip(batch["doc_ids"], batch["lengths"], batch["start"], batch["tokens"], strict=True):
+        for ids, missing, lengths, start, data in zip(*[batch[c] for c in ("doc_ids", "missing", "lengths", "start", "tokens")], strict=True):
+            doc_ids = pd.Series(ids, dtype="Int64")
+            doc_ids[:missing] = pd.NA
             ends = np.cumsum(lengths)
             tokens = wavelet.WaveletMatrix(data).to_numpy().astype("<u4")
-            yield pd.Series(list(doc_ids), dtype="Int64"), start + ends - lengths, np.split(tokens, ends[:-1])
+            yield doc_ids, start + ends - lengths, np.split(tokens, ends[:-1])

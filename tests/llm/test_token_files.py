@@ -49,6 +49,28 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, monkeypatch):
     assert len(first.ids) == got[0].n_tokens
 
 
+def test_many_missing_ids_and_other_tokenizers(spark, tmp_path):
+    """Rows without an id come first, ids keep every digit, and a tokenizer that minds case is used on whole texts."""
+    path = str(tmp_path / "cased.json")
+    words = {"[UNK]": 0, "Red": 1, "red": 2, "blue": 3}
+    cased = tokenizers.Tokenizer(tokenizers.models.WordLevel(words, unk_token="[UNK]"))
+    cased.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+    cased.save(path)
+    big = (1 << 60) + 1
+    rows = [(None, f"red {'blue ' * (i % 7)}") for i in range(300)] + [(big, "Red red"), (big - 2, "red")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    joining = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joining, "false")  # small partitions stay apart
+    token_files.write_token_shards(docs, str(tmp_path / "shards"), path)
+    spark.conf.set(joining, "true")
+    got = token_files.read_token_shards(spark, str(tmp_path / "shards")).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None] * 300 + [big - 2, big]
+    assert [r.start for r in got] == np.cumsum([0, *[len(r.ids) for r in got]])[:-1].tolist()
+    assert got[-1].ids == [1, 2, 2] and got[-2].ids == [2, 2]
+    assert sorted(len(r.ids) for r in got[:300]) == sorted(2 + i % 7 for i in range(300))
+    assert spark.read.parquet(str(tmp_path / "shards")).select("part").distinct().count() > 2
+
+
 def test_empty_table(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_shards(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"), path)
