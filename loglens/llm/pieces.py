@@ -24,10 +24,9 @@ from loglens.llm.words import WordEncoder
 BLANK = "▁"
 # How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
-# Words take more memory here than in ``words``, as the blank sign doubles the size of a string.
-CACHED_WORDS = 600_000
-# Remembered decisions on neighbouring pieces; forgetting them costs time only.
-CACHED_PAIRS = 300_000
+# Bytes of words that a worker process remembers, and decisions on neighbouring pieces; both only save time.
+CACHE_BYTES = 96 << 20
+CACHED_PAIRS = 200_000
 
 
 def _joined(characters: Iterable[str], pieces: Iterable[str]) -> set[str]:
@@ -85,7 +84,7 @@ class PieceModel:
             line = "" if any("\n" in p for p in self._scores) else "\n"
             cuts = f"{BLANK}*[^{BLANK}{line}{marks}]+|{BLANK}*[{marks}]+|{BLANK}+" + (line and f"|{line}")
         words = re.compile(cuts)
-        self._words = WordEncoder(words.findall, self._encode_words, cached_words=CACHED_WORDS)
+        self._words = WordEncoder(words.findall, self._encode_words, cache_bytes=CACHE_BYTES)
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""

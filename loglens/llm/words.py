@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import sys
 from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
 
-# About 250 MB of words and ids per worker process; it is emptied when full.
-CACHED_WORDS = 1_000_000
+# Bytes of words and ids that a worker process remembers.
+CACHE_BYTES = 256 << 20
+# What a dictionary entry takes besides its word and ids.
+ENTRY_BYTES = 100
 
 
 class WordEncoder:
@@ -18,7 +21,7 @@ class WordEncoder:
     ids of a text are those of its words in turn.  ``encode_words`` returns the
     ids of several words.  ``simplify`` may name simpler words whose ids make
     up those of a word, so that fewer need encoding.  The memory of words only
-    saves time.
+    saves time; when it is full, words not seen lately are forgotten.
     """
 
     def __init__(
@@ -26,13 +29,15 @@ class WordEncoder:
         split: Callable[[str], list[str]],
         encode_words: Callable[[list[str]], Iterable[list[int]]],
         simplify: Callable[[str], tuple[str, ...]] = lambda word: (word,),
-        cached_words: int = CACHED_WORDS,
+        cache_bytes: int = CACHE_BYTES,
     ):
-        self._cached_words = cached_words
+        self._cache_bytes = cache_bytes
         self._split = split
         self._encode_words = encode_words
         self._simplify = simplify
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._held = 0
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers."""
@@ -42,18 +47,28 @@ class WordEncoder:
             found = b"".join(ids)
         except TypeError:  # some words are new
             new = {word for word, known in zip(words, ids, strict=True) if known is None}
-            if len(self._known) + 2 * len(new) > self._cached_words:
-                self._known.clear()
+            if self._held > self._cache_bytes // 2:
+                self._known, self._older, self._held = {}, self._known, 0
                 new = set(words)
             self._learn(new)
             found = b"".join(map(self._known.__getitem__, words))
         return np.frombuffer(found, dtype="u4")
 
     def _learn(self, words: set[str]) -> None:
-        parts = {word: self._simplify(word) for word in words}
-        new = list({part for some in parts.values() for part in some if part not in self._known})
+        for word in words & self._older.keys():
+            self._keep(word, self._older[word])
+        parts = {word: self._simplify(word) for word in words if word not in self._known}
+        wanted = {part for some in parts.values() for part in some if part not in self._known}
+        for word in wanted & self._older.keys():
+            self._keep(word, self._older[word])
+        new = [word for word in wanted if word not in self._known]
         if new:
             for word, ids in zip(new, self._encode_words(new), strict=True):
-                self._known[word] = array("I", ids).tobytes()
+                self._keep(word, array("I", ids).tobytes())
         for word, some in parts.items():
-            self._known[word] = b"".join(map(self._known.__getitem__, some))
+            if word not in self._known:
+                self._keep(word, b"".join(map(self._known.__getitem__, some)))
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        self._known[word] = ids
+        self._held += sys.getsizeof(word) + sys.getsizeof(ids) + ENTRY_BYTES
