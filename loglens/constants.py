@@ -65,3 +65,29 @@ DEFAULT_ONLINE_MODEL = "isolation_forest"
 
 # Points of the common grid curves are resampled onto.
 CURVE_GRID_POINTS = 201
+
+# One detector's results on one run, as archived and reported.
+COMPARISON_COLUMNS = (
+    "model",
+    "precision",
+    "recall",
+    "f1",
+    "accuracy",
+    "true_negatives",
+    "false_positives",
+    "false_negatives",
+    "true_positives",
+    "roc_auc",
+    "pr_auc",
+    "best_threshold",
+    "best_precision",
+    "best_recall",
+    "best_f1",
+    "best_true_negatives",
+    "best_false_positives",
+    "best_false_negatives",
+    "best_true_positives",
+    "label_source",
+    "evaluation_mode",
+    "train_samples",
+)

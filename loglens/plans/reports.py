@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loglens.constants import FALLBACK_THRESHOLD, DEFAULT_ONLINE_MODEL
 from loglens.operators import reports as rp
 from loglens.session import work_path
-from loglens.sources import archive
+from loglens.sources import archive, results
 from loglens.sources.tables import read_table, write_table, written
 
 
@@ -199,3 +199,24 @@ def batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         write_table(df, f"{out}/{name}")
     ranking = rp.overall_ranking(runs)
     return written(spark, ranking, f"{out}/overall_ranking").orderBy("rank")
+
+
+def load_result_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Turn an archive of result CSV files into the all-runs and curve tables, and say what each run has.
+
+    Reads ``<folder>/<scenario>/run_<run>_model_comparison.csv`` and the two
+    curve files beside it.  Writes ``all_runs``, ``roc`` and ``pr`` below
+    ``out_dir``, with a folder per scenario and run.  Returns a row per (scenario,
+    run, model) found in any file: its main metrics and its number of curve points.
+    """
+    out = _out(spark, out_dir, "load_result_files")
+    keys = ["scenario", "run", "model"]
+    metrics = ["f1", "best_f1", "roc_auc", "pr_auc", "false_positives"]
+    found = written(spark, results.read_run_comparisons(spark, folder).repartition("scenario", "run"), f"{out}/all_runs", ["scenario", "run"])
+    found = found.select(*keys, *metrics, F.lit(0).alias("roc_points"), F.lit(0).alias("pr_points"))
+    for curve in results.CURVE_FILES:
+        points = written(spark, results.read_run_curves(spark, folder, curve).repartition("scenario", "run"), f"{out}/{curve}", ["scenario", "run"])
+        found = found.unionByName(points.select(*keys, F.lit(1).alias(f"{curve}_points")), allowMissingColumns=True)
+    # Comparison files hold a model once, so the largest value is the only one.
+    totals = [F.coalesce(F.sum(f"{curve}_points"), F.lit(0)).alias(f"{curve}_points") for curve in results.CURVE_FILES]
+    return found.groupBy(*keys).agg(*[F.max(m).alias(m) for m in metrics], *totals)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.constants import ALL_MODELS, MAIN_MODELS
+from loglens.constants import ALL_MODELS, COMPARISON_COLUMNS, MAIN_MODELS
 from loglens.functions.scalars import lenient_double, lenient_long
 from loglens.sources.tables import write_table
 
@@ -39,30 +39,9 @@ COUNT_COLUMNS = (
     "best_true_positives",
     "train_samples",
 )
-COMPARISON_ORDER = (
-    "model",
-    "precision",
-    "recall",
-    "f1",
-    "accuracy",
-    "true_negatives",
-    "false_positives",
-    "false_negatives",
-    "true_positives",
-    "roc_auc",
-    "pr_auc",
-    "best_threshold",
-    "best_precision",
-    "best_recall",
-    "best_f1",
-    "best_true_negatives",
-    "best_false_positives",
-    "best_false_negatives",
-    "best_true_positives",
-    "label_source",
-    "evaluation_mode",
-    "train_samples",
-)
+def typed_comparisons(comparisons: DataFrame) -> DataFrame:
+    """Comparison rows kept as text, with rates as doubles and counts as longs; text that is no finite number is null."""
+    return comparisons.withColumns({c: lenient_double(c) for c in RATE_COLUMNS} | {c: lenient_long(c) for c in COUNT_COLUMNS})
 
 
 def collect_runs(comparisons: DataFrame, manifest: DataFrame, keep_run_id: bool = False) -> DataFrame:
@@ -71,12 +50,10 @@ def collect_runs(comparisons: DataFrame, manifest: DataFrame, keep_run_id: bool
     Rates become doubles and counts longs when their trimmed text reads as a
     finite number, else null.  Rows of runs missing from the manifest drop.
     """
-    typed = {c: lenient_double(c) for c in RATE_COLUMNS}
-    typed.update({c: lenient_long(c) for c in COUNT_COLUMNS})
     runs = manifest.select("run_id", "scenario", F.col("run").cast("int"), F.col("seed").cast("long"), "started_at")
-    out = comparisons.withColumns(typed).join(runs, "run_id")
+    out = typed_comparisons(comparisons).join(runs, "run_id")
     extra = ["run_id", "started_at"] if keep_run_id else []
-    return out.select("scenario", "run", "seed", *COMPARISON_ORDER, *extra)
+    return out.select("scenario", "run", "seed", *COMPARISON_COLUMNS, *extra)
 
 
 def load_runs(all_runs: DataFrame, extended: bool = False, check: bool = True) -> DataFrame:

@@ -1,44 +1,83 @@
-"""Reading result tables written as CSV: comparisons, rankings and archived curves.
+"""Result tables kept as CSV files: model comparisons and evaluation curves.
 
-Columns are matched by name, so a file that lacks some optional columns
-(such as the four tuned confusion counts of older runs) still reads; absent
-columns come back null, unreadable cells null.
+Files written at different times can have other columns, or the same ones in
+another order.  Each file's own header says where a column is, so a folder of
+files is read in one scan and still matched by name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.constants import COMPARISON_COLUMNS
 from loglens.functions.scalars import lenient_double, lenient_long
-from loglens.sources.archive import COMPARISON_ORDER, COUNT_COLUMNS, RATE_COLUMNS
+from loglens.sources.archive import typed_comparisons
+
+# Columns of a file that are looked at; result files have at most 22.
+MAX_COLUMNS = 64
+# Reads and writes quotes, line ends and blanks inside cells unchanged, and tells empty text from null.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+RUN_FILE = r"/([^/]+)/run_([0-9]+)_[^/]*$"
+CURVE_FILES = {"roc": ("run_*_roc_curve_data.csv", "fpr", "tpr", "roc_auc"), "pr": ("run_*_pr_curve_data.csv", "recall", "precision", "pr_auc")}
+
+
+def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str], name_pattern: str | None = None, required: str = "model") -> DataFrame:
+    """Rows (file, columns...) of a CSV file or of all files below a folder, every cell as text.
+
+    A column that a file lacks is null in its rows.  Files without a column
+    ``required`` are skipped, as are empty and unreadable ones.
+    ``name_pattern`` chooses files by their name, such as ``run_*.csv``.
+    """
+    reader = spark.read.schema(", ".join(f"c{i} string" for i in range(MAX_COLUMNS))).options(**CSV_OPTIONS)
+    # Unquoted emptiness is null; no cell can hold this mark otherwise.
+    reader = reader.options(nullValue="\x00null", recursiveFileLookup="true", ignoreCorruptFiles="true")
+    if name_pattern:
+        reader = reader.option("pathGlobFilter", name_pattern)
+    cells = F.array(*[f"c{i}" for i in range(MAX_COLUMNS)]).alias("cells")
+    file = F.col("_metadata.file_path").alias("file")
+    # Records of one file are read in order, so the first one is the header.
+    every = reader.csv(path, header=False).select(file, F.monotonically_increasing_id().alias("at"), cells)
+    headers = every.groupBy("file").agg(F.min_by("cells", "at").alias("names"))
+    headers = headers.select("file", F.transform("names", lambda n: F.trim(F.replace(n, F.lit("﻿"), F.lit("")))).alias("names"))
+    rows = reader.csv(path, header=True).select(file, cells).join(headers.where(F.array_contains("names", required)), "file")
+
+    def cell(name: str) -> Column:
+        return F.get("cells", F.array_position("names", F.lit(name)) - 1).alias(name)
+
+    return rows.select("file", *map(cell, columns))
 
-TEXT_COLUMNS = ("model", "label_source", "evaluation_mode")
+
+def _with_run(rows: DataFrame) -> DataFrame:
+    """Scenario and run taken from ``<scenario>/run_<run>_<kind>.csv``; rows of other files are dropped."""
+    # A path is an URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    run = F.regexp_extract(path, RUN_FILE, 2).try_cast("int")
+    return rows.select(F.regexp_extract(path, RUN_FILE, 1).alias("scenario"), run.alias("run"), *rows.columns).where("run is not null")
 
 
 def read_comparison_csv(spark: SparkSession, path: str) -> DataFrame:
     """A model-comparison CSV (or a folder of them) as typed comparison rows."""
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    present = set(raw.columns)
-
-    def typed(c: str):
-        if c not in present:
-            kind = "string" if c in TEXT_COLUMNS else ("long" if c in COUNT_COLUMNS else "double")
-            return F.lit(None).cast(kind).alias(c)
-        if c in RATE_COLUMNS:
-            return lenient_double(c).alias(c)
-        if c in COUNT_COLUMNS:
-            return lenient_long(c).alias(c)
-        return F.col(c)
-
-    return raw.select(*[typed(c) for c in COMPARISON_ORDER])
-
-
-def read_ranking_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A ranking / summary CSV with every column typed leniently by name (text stays text)."""
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    numeric = {c for c in raw.columns if c.startswith(("mean_", "std_")) or c in ("runs", "rank", "position")}
-    return raw.select(*[lenient_double(c).alias(c) if c in numeric else F.col(c) for c in raw.columns])
+    return typed_comparisons(read_csv_by_name(spark, path, COMPARISON_COLUMNS)).select(*COMPARISON_COLUMNS)
+
+
+def read_run_comparisons(spark: SparkSession, folder: str) -> DataFrame:
+    """The comparison rows of all ``<folder>/<scenario>/run_<run>_model_comparison.csv``, with scenario and run."""
+    rows = _with_run(read_csv_by_name(spark, folder, COMPARISON_COLUMNS, "run_*_model_comparison.csv"))
+    return typed_comparisons(rows).where("model is not null").select("scenario", "run", *COMPARISON_COLUMNS)
+
+
+def read_run_curves(spark: SparkSession, folder: str, curve: str) -> DataFrame:
+    """The points of all ``run_<run>_roc_curve_data.csv`` or ``..._pr_curve_data.csv`` below ``<folder>/<scenario>``.
+
+    ``curve`` is ``roc`` or ``pr``.  Cells that are no number are null; the point stays.
+    """
+    pattern, x, y, area = CURVE_FILES[curve]
+    rows = _with_run(read_csv_by_name(spark, folder, ["model", "point_index", x, y, area], pattern))
+    numbers = [lenient_long("point_index").alias("point_index"), *[lenient_double(c).alias(n) for c, n in ((x, "x"), (y, "y"), (area, "area"))]]
+    return rows.where("model is not null").select("scenario", "run", "model", *numbers, F.col("file").alias("source_file"))
 
 
 def read_archived_curves(spark: SparkSession, folder: str, curve: str) -> DataFrame:
