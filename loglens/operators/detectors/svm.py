@@ -10,11 +10,14 @@ is solved over the run's distinct training vectors, ``w_i`` being a vector's
 row count: copies of one vector have identical kernel rows, so their
 multipliers can be summed without changing the optimum.  The solver is
 sequential minimal optimisation with the maximal-violating pair and
-tolerance 1e-3 (Chang and Lin, LIBSVM).  Every run is fitted this way in one
-grouped task on its distinct training vectors, with memory linear in their
-number; scoring uses salted co-grouped tasks.  The score is
-``rho - sum_i a_i K(x_i, x)``: positive outside the
-boundary, anomalous at >= 0.
+tolerance 1e-3 (Chang and Lin, LIBSVM).
+
+A run of up to ``WHOLE`` distinct vectors is solved in one task.  A larger one
+is decomposed (Joachims, 1998): the multipliers and gradients of all its vectors
+stay in a table, and in every round one task solves the dual for the ``WORKING``
+worst violators alone, after which all gradients are brought up to date.  Both
+ways end at the same optimum, and no task holds a whole large run.  The score is
+``rho - sum_i a_i K(x_i, x)``: positive outside the boundary, anomalous at >= 0.
 """
 
 from __future__ import annotations
@@ -23,13 +26,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.constants import CONTAMINATION, FEATURE_COLUMNS
-from loglens.session import materialize
-from loglens.operators.detectors.vectors import distinct_vectors, salted
+from loglens.operators.detectors.vectors import VECTORS_PER_TASK, distinct_vectors
 from loglens.operators.drift import standardize_params
+from loglens.operators.ordered import running_totals
+from loglens.session import materialize, work_path
+from loglens.sources.tables import written
 
 
 def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
@@ -37,90 +42,51 @@ def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
     return np.exp(-gamma * np.maximum(d2, 0.0))
 
 
-# Above this many distinct training vectors the kernel matrix is not stored;
-# columns are computed when the solver needs them (memory linear in n).
-DENSE_KERNEL_LIMIT = 4000
+# Distinct training vectors of a run that one task solves at once; their kernel matrix takes 128 MB.
+WHOLE = 4000
+# Vectors that one task solves in a round of a larger run.
+WORKING = 2000
+TOLERANCE = 1e-3
+# Steps after which a task passes on what it has reached, which is feasible at any time.
+STEPS = 1_000_000
+# Support vectors compared with ``VECTORS_PER_TASK`` others in one task.
+SUPPORT_PER_TASK = 16384
+EPS = 1e-12
 
 
-class _Kernel:
-    """Columns of the RBF kernel matrix, stored densely only for small problems."""
+def improve(q: np.ndarray, a: np.ndarray, cap: np.ndarray, g: np.ndarray, tol: float = TOLERANCE, steps: int = STEPS) -> float:
+    """Move ``a`` towards the optimum of the dual with kernel matrix ``q``, keeping its sum; ``g`` is its gradient.
 
-    def __init__(self, x: np.ndarray, gamma: float, dense_limit: int):
-        self.x, self.gamma = x, gamma
-        self.sq = (x * x).sum(1)
-        self.dense = rbf(x, x, gamma) if len(x) <= dense_limit else None
-
-    def column(self, i: int) -> np.ndarray:
-        if self.dense is not None:
-            return self.dense[:, i]
-        d2 = self.sq + self.sq[i] - 2.0 * self.x @ self.x[i]
-        return np.exp(-self.gamma * np.maximum(d2, 0.0))
-
-    def times(self, a: np.ndarray) -> np.ndarray:
-        if self.dense is not None:
-            return self.dense @ a
-        out = np.zeros(len(self.x))
-        nz = np.flatnonzero(a)
-        for start in range(0, len(nz), 1024):
-            idx = nz[start : start + 1024]
-            out += rbf(self.x, self.x[idx], self.gamma) @ a[idx]
-        return out
-
-
-def solve_one_class(
-    x: np.ndarray,
-    w: np.ndarray,
-    nu: float,
-    gamma: float,
-    tol: float = 1e-3,
-    max_iter: int = 10_000_000,
-    dense_limit: int = DENSE_KERNEL_LIMIT,
-) -> tuple[np.ndarray, float]:
-    """Multipliers (summed per distinct vector) and ``rho`` of the weighted one-class dual.
-
-    Raises ``RuntimeError`` if the tolerance is not reached in ``max_iter`` steps.
+    Both arrays are changed in place.  Returns the largest violation found at the start.
     """
-    n_rows = float(w.sum())
-    kernel = _Kernel(x, gamma, dense_limit)
-    cap = w.astype(float)
-    a = np.zeros(len(x))
-    remaining = nu * n_rows
-    for i in range(len(x)):
-        if remaining <= 0:
-            break
-        a[i] = min(cap[i], remaining)
-        remaining -= a[i]
-    g = kernel.times(a)
-    eps = 1e-12
-    for _ in range(max_iter):
-        up = a < cap - eps
-        low = a > eps
-        if not up.any() or not low.any():
+    first = None
+    for _ in range(steps):
+        gi = np.where(a < cap - EPS, g, np.inf)
+        gj = np.where(a > EPS, g, -np.inf)
+        i, j = int(np.argmin(gi)), int(np.argmax(gj))
+        gap = float(gj[j] - gi[i])
+        first = gap if first is None else first
+        if not gap > tol:
             break
-        gi = np.where(up, g, np.inf)
-        gj = np.where(low, g, -np.inf)
-        i = int(np.argmin(gi))
-        j = int(np.argmax(gj))
-        if gj[j] - gi[i] <= tol:
-            break
-        qi, qj = kernel.column(i), kernel.column(j)
-        curv = qi[i] + qj[j] - 2.0 * qi[j]
-        step = (g[j] - g[i]) / max(curv, 1e-12)
-        step = min(step, cap[i] - a[i], a[j])
+        step = min((g[j] - g[i]) / max(q[i, i] + q[j, j] - 2.0 * q[i, j], EPS), cap[i] - a[i], a[j])
         a[i] += step
         a[j] -= step
-        g += step * (qi - qj)
-    else:
-        raise RuntimeError(f"the one-class dual did not converge in {max_iter} steps")
-    free = (a > eps) & (a < cap - eps)
+        g += step * (q[:, i] - q[:, j])
+    return first
+
+
+def solve_one_class(x: np.ndarray, w: np.ndarray, nu: float, gamma: float) -> tuple[np.ndarray, float]:
+    """Multipliers (summed per distinct vector) and ``rho`` of the weighted one-class dual."""
+    q, cap = rbf(x, x, gamma), w.astype(float)
+    a = np.clip(nu * cap.sum() - (np.cumsum(cap) - cap), 0.0, cap)
+    g = q @ a
+    improve(q, a, cap, g)
+    free = (a > EPS) & (a < cap - EPS)
     if free.any():
-        rho = float(g[free].mean())
-    else:
-        at_upper = a >= cap - eps
-        lb = float(g[at_upper].max()) if at_upper.any() else -np.inf
-        ub = float(g[~at_upper].min()) if (~at_upper).any() else np.inf
-        rho = (ub + lb) / 2.0 if np.isfinite(ub) and np.isfinite(lb) else float(np.nan_to_num(ub if np.isfinite(ub) else lb))
-    return a, rho
+        return a, float(g[free].mean())
+    full = a >= cap - EPS
+    bounds = [f(g[part]) for f, part in ((np.max, full), (np.min, ~full)) if part.any()]
+    return a, float(np.mean(bounds))
 
 
 def _standardized_vectors(frame: DataFrame, keys: list[str], features: Sequence[str]) -> DataFrame:
@@ -130,32 +96,129 @@ def _standardized_vectors(frame: DataFrame, keys: list[str], features: Sequence[
     return vectors.join(params, keys).withColumn("z", z).drop("mean", "scale")
 
 
-def fit_ocsvm(vectors: DataFrame, keys: Sequence[str], nu: float = CONTAMINATION) -> DataFrame:
-    """One row per run: support vectors, their multipliers, ``rho`` and ``gamma``."""
+def _typed(frame: DataFrame, keys: list[str], rest: str) -> str:
+    return ", ".join([f"{k} {frame.schema[k].dataType.simpleString()}" for k in keys] + [rest])
+
+
+def kernel_sums(vectors: DataFrame, support: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per vector (keys, vid), ``total``: the sum of ``coef * K(z, own z)`` over the run's ``support``.
+
+    Both sides are cut into blocks, and every pair of blocks is one task.
+    ``support`` has the keys, ``z``, ``coef`` and the run's ``gamma``.
+    """
     keys = list(keys)
-    train = vectors.where(F.col("train_weight") > 0).select(*keys, "vid", "z", "train_weight")
-    key_types = {k: vectors.schema[k].dataType.simpleString() for k in keys}
-    schema = ", ".join(
-        [f"{k} {key_types[k]}" for k in keys]
-        + ["sv array<array<double>>", "coef array<double>", "rho double", "gamma double"]
-    )
+    sizes = [
+        side.groupBy(*keys).agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+        for side, most, name in ((vectors, VECTORS_PER_TASK, "v_blocks"), (support, SUPPORT_PER_TASK, "s_blocks"))
+    ]
+    blocks = materialize(sizes[0].join(sizes[1], keys))
+
+    def dealt(side: DataFrame, own: str, other: str, number: Column, columns: list[str]) -> DataFrame:
+        placed = side.join(blocks, keys).withColumn(own, F.pmod(number, F.col(own + "_blocks")).cast("int"))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other + "_blocks") - 1)))
+        return copied.select(*[F.col(c).alias(f"{own}_{c}") for c in keys], F.col("v").alias(f"{own}_v"), F.col("s").alias(f"{own}_s"), *columns)
+
+    left = dealt(vectors, "v", "s", F.col("vid"), ["vid", "z"])
+    right = dealt(support, "s", "v", F.xxhash64("z"), [F.col("z").alias("sv"), "coef", "gamma"])
+    groups = [[f"{side}_{c}" for c in [*keys, "v", "s"]] for side in "vs"]
+
+    def add_up(vpdf: pd.DataFrame, spdf: pd.DataFrame) -> pd.DataFrame:
+        out = pd.DataFrame({k: vpdf[f"v_{k}"] for k in keys} | {"vid": vpdf["vid"], "part": 0.0})
+        if len(vpdf) and len(spdf):
+            spdf = spdf.sort_values("sv", key=lambda c: c.map(tuple))  # sums do not depend on the order of arrival
+            z, sv = (np.stack(c.to_numpy()).astype(float) for c in (vpdf["z"], spdf["sv"]))
+            coef, gamma = spdf["coef"].to_numpy(dtype=float), float(spdf["gamma"].iloc[0])
+            out["part"] = np.concatenate([rbf(z[i : i + 256], sv, gamma) @ coef for i in range(0, len(z), 256)])
+        return out
+
+    pairs = left.repartition(*groups[0]).groupBy(*groups[0]).cogroup(right.repartition(*groups[1]).groupBy(*groups[1]))
+    parts = pairs.applyInPandas(add_up, _typed(vectors, keys, "vid long, part double"))
+    return parts.groupBy(*keys, "vid").agg(F.sum("part").alias("total"))
+
+
+def _fit_whole(train: DataFrame, keys: list[str], nu: float) -> DataFrame:
+    """Rows (keys, z, coef, rho, gamma), one per support vector, each run solved in one task."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("vid", kind="mergesort")
+        a, rho = solve_one_class(np.stack(pdf["z"].to_numpy()).astype(float), pdf["w"].to_numpy(dtype=float), nu, float(pdf["gamma"].iloc[0]))
+        return pdf[[*keys, "z", "gamma"]].assign(coef=a, rho=rho)[a > EPS]
+
+    return train.groupBy(*keys).applyInPandas(fit, _typed(train, keys, "z array<double>, coef double, rho double, gamma double"))
+
+
+def _fit_decomposed(train: DataFrame, keys: list[str], nu: float) -> DataFrame:
+    """The same for runs too large for one task.
+
+    Each round takes vectors that can still gain weight and have the smallest
+    gradients, and as many that can lose it and have the largest.  A run is done
+    when no such pair violates the optimum by more than the tolerance.
+    """
+    started = running_totals(train, keys, "vid", ["w"])
+    rows = train.groupBy(*keys).agg(F.sum("w").alias("rows"))
+    a = F.greatest(F.lit(0.0), F.least("w", F.col("rows") * nu - (F.col("cum_w") - F.col("w"))))
+    started = materialize(started.join(rows, keys).select(*keys, "vid", "z", "w", "gamma", a.alias("a")))
+    columns = [*keys, "vid", "z", "w", "gamma", "a", "g"]
+
+    def gradients(active: DataFrame, changed: DataFrame) -> DataFrame:
+        return kernel_sums(active.select(*keys, "vid", "z"), changed.select(*keys, "z", "coef", "gamma"), keys)
+
+    first = gradients(started, started.where(F.col("a") > EPS).withColumnRenamed("a", "coef"))
+    active = materialize(started.join(first.withColumnRenamed("total", "g"), [*keys, "vid"]).select(*columns))
+    gains, loses = F.col("a") < F.col("w") - EPS, F.col("a") > EPS
+    half = WORKING // 2
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("vid")
         z = np.stack(pdf["z"].to_numpy()).astype(float)
-        w = pdf["train_weight"].to_numpy(dtype=float)
-        mean = (z * w[:, None]).sum() / (w.sum() * z.shape[1])
-        var = (((z - mean) ** 2) * w[:, None]).sum() / (w.sum() * z.shape[1])
-        gamma = 1.0 / (z.shape[1] * var) if var > 1e-12 else 1.0
-        a, rho = solve_one_class(z, w, nu, gamma)
-        keep = a > 1e-12
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(
-            sv=[list(v) for v in z[keep]], coef=list(a[keep]), rho=float(rho), gamma=float(gamma)
-        )
-        return pd.DataFrame([row])
+        a, cap, g = (pdf[c].to_numpy(dtype=float).copy() for c in ("a", "w", "g"))
+        gap = improve(rbf(z, z, float(pdf["gamma"].iloc[0])), a, cap, g, TOLERANCE / 2)
+        change = a - pdf["a"].to_numpy(dtype=float)
+        return pdf[[*keys, "vid", "z", "gamma"]].assign(coef=change, a=a, gap=gap if np.any(change) else 0.0)
+
+    finished = None
+    while True:
+        sides = [
+            active.where(side).withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(order, "vid"))).where(F.col("place") <= half)
+            for side, order in ((gains, F.asc("g")), (loses, F.desc("g")))
+        ]
+        worst = sides[0].union(sides[1]).drop("place").dropDuplicates([*keys, "vid"])
+        solved = worst.groupBy(*keys).applyInPandas(solve, _typed(train, keys, "vid long, z array<double>, gamma double, coef double, a double, gap double"))
+        solved = materialize(solved)
+        open_runs = solved.where(F.col("gap") > TOLERANCE).select(*keys).distinct()
+        done = active.join(open_runs, keys, "left_anti")
+        finished = done if finished is None else finished.union(done)
+        changed = solved.where((F.col("gap") > TOLERANCE) & (F.col("coef") != 0))
+        if changed.isEmpty():
+            break
+        active = active.join(open_runs, keys, "left_semi")
+        moved = gradients(active, changed)
+        active = active.join(moved, [*keys, "vid"]).join(changed.select(*keys, "vid", F.col("a").alias("new_a")), [*keys, "vid"], "left")
+        active = active.withColumns({"g": F.col("g") + F.col("total"), "a": F.coalesce("new_a", "a")}).select(*columns)
+        # A table carries no facts about its columns along; they would pile up over the rounds and slow planning down.
+        active = written(train.sparkSession, active, work_path(train.sparkSession, "ocsvm"))
 
-    return train.groupBy(*keys).applyInPandas(fit, schema)
+    free, full = gains & loses, ~gains
+    middle = (F.coalesce(F.max(F.when(full, F.col("g"))), F.min(F.when(~full, F.col("g")))) + F.coalesce(F.min(F.when(~full, F.col("g"))), F.max(F.when(full, F.col("g"))))) / 2
+    rho = finished.groupBy(*keys).agg(F.coalesce(F.avg(F.when(free, F.col("g"))), middle).alias("rho"))
+    return finished.where(loses).join(rho, keys).select(*keys, "z", F.col("a").alias("coef"), "rho", "gamma")
+
+
+def fit_ocsvm(vectors: DataFrame, keys: Sequence[str], nu: float = CONTAMINATION) -> DataFrame:
+    """Rows (keys, z, coef, rho, gamma): the support vectors of each run, their multipliers, ``rho`` and ``gamma``."""
+    keys = list(keys)
+    cells = F.col("w") * F.size("z")
+    squares = F.aggregate("z", F.lit(0.0), lambda s, v: s + v * v) * F.col("w")
+    sums = F.aggregate("z", F.lit(0.0), lambda s, v: s + v) * F.col("w")
+    train = vectors.where(F.col("train_weight") > 0).select(*keys, "vid", "z", F.col("train_weight").cast("double").alias("w"))
+    variance = F.sum(squares) / F.sum(cells) - F.pow(F.sum(sums) / F.sum(cells), F.lit(2))
+    per_run = train.groupBy(*keys).agg(
+        F.when(variance > 1e-12, 1 / (F.max(F.size("z")) * variance)).otherwise(1.0).alias("gamma"), F.count("*").alias("n")
+    )
+    train = materialize(train.join(per_run, keys))
+    fitted = _fit_whole(train.where(F.col("n") <= WHOLE), keys, nu)
+    large = train.where(F.col("n") > WHOLE).drop("n")
+    return fitted if large.isEmpty() else fitted.unionByName(_fit_decomposed(large, keys, nu))
 
 
 def ocsvm_scores(
@@ -167,37 +230,14 @@ def ocsvm_scores(
     """Per distinct vector of each run: ``raw`` = ``score`` = rho - decision sum, ``y_pred`` = score >= 0."""
     keys = list(keys)
     vectors = materialize(_standardized_vectors(frame, keys, features))
-    raw = _raw_scores(vectors, keys, nu)
-    return raw.select(
+    support = materialize(fit_ocsvm(vectors, keys, nu))
+    sums = kernel_sums(vectors.select(*keys, "vid", "z"), support, keys)
+    raw = F.col("rho") - F.col("total")
+    return sums.join(support.groupBy(*keys).agg(F.first("rho").alias("rho")), keys).select(
         *keys,
         "vid",
-        "raw",
+        raw.alias("raw"),
         F.lit(0.0).alias("offset"),
-        F.col("raw").alias("score"),
-        (F.col("raw") >= 0).cast("int").alias("y_pred"),
+        raw.alias("score"),
+        (raw >= 0).cast("int").alias("y_pred"),
     )
-
-
-def _raw_scores(vectors: DataFrame, keys: list[str], nu: float) -> DataFrame:
-    """``raw`` (keys, vid, raw) from the dual, fitted in one task per run."""
-    model = fit_ocsvm(vectors, keys, nu)
-    vec, rep = salted(vectors.select(*keys, "vid", "z"), model, keys)
-    key_types = {k: vectors.schema[k].dataType.simpleString() for k in keys}
-    schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["vid long", "raw double"])
-
-    def score(vpdf: pd.DataFrame, mpdf: pd.DataFrame) -> pd.DataFrame:
-        if vpdf.empty or mpdf.empty:
-            return pd.DataFrame(columns=[*keys, "vid", "raw"])
-        m = mpdf.iloc[0]
-        z = np.stack(vpdf["z"].to_numpy()).astype(float)
-        coef = np.asarray(m["coef"], dtype=float)
-        out = vpdf[[*keys, "vid"]].copy()
-        if len(coef):
-            sv = np.stack(m["sv"]).astype(float)
-            out["raw"] = float(m["rho"]) - rbf(z, sv, float(m["gamma"])) @ coef
-        else:
-            out["raw"] = float(m["rho"])
-        return out
-
-    g = [*keys, "salt"]
-    return vec.groupBy(*g).cogroup(rep.groupBy(*g)).applyInPandas(score, schema)

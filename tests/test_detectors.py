@@ -8,6 +8,7 @@ import pytest
 from loglens.constants import FEATURE_COLUMNS
 from loglens.operators.detectors.forest import isolation_forest_scores
 from loglens.operators.detectors.lof import lof_scores
+from loglens.operators.detectors import svm
 from loglens.operators.detectors.svm import ocsvm_scores, solve_one_class
 from loglens.operators.detectors.vectors import with_row_vector_id
 
@@ -100,11 +101,18 @@ def test_ocsvm_planted_outlier(spark):
     assert scores[80].score == max(r.score for r in scores.values())
 
 
-def test_one_class_dual_without_stored_kernel_agrees():
+def test_decomposed_dual_reaches_the_same_optimum(spark, monkeypatch):
+    """Run 1 is solved in rounds of 60 vectors, the small run 2 in one go, and both as if each were alone."""
     rng = np.random.default_rng(13)
-    x = rng.normal(size=(70, 5))
-    w = rng.integers(1, 3, size=70).astype(float)
-    dense = solve_one_class(x, w, 0.3, 0.2)
-    streamed = solve_one_class(x, w, 0.3, 0.2, dense_limit=10)
-    assert streamed[1] == pytest.approx(dense[1], rel=1e-9)
-    assert np.allclose(streamed[0], dense[0])
+    rows = [(run, str(i), i, True, *map(float, rng.integers(0, 5, 13))) for run, n in ((1, 220), (2, 30)) for i in range(n)]
+    columns = ", ".join(f"{f} double" for f in FEATURE_COLUMNS)
+    frame = spark.createDataFrame(rows, f"run_id long, ip string, window long, is_train boolean, {columns}")
+    whole = {(r.run_id, r.vid): r.score for r in ocsvm_scores(frame).collect()}
+    monkeypatch.setattr(svm, "WHOLE", 40)
+    monkeypatch.setattr(svm, "WORKING", 60)
+    monkeypatch.setattr(svm, "SUPPORT_PER_TASK", 50)
+    monkeypatch.setattr(svm, "VECTORS_PER_TASK", 150)
+    parts = {(r.run_id, r.vid): r.score for r in ocsvm_scores(frame).collect()}
+    assert parts.keys() == whole.keys()
+    assert max(abs(parts[k] - whole[k]) for k in whole) < 5e-3
+    assert all(parts[k] == pytest.approx(whole[k], abs=1e-9) for k in whole if k[0] == 2)
