@@ -1,9 +1,8 @@
-"""The alert table: reading it, and appending new alerts to it.
+"""The alert table: reading it, and the rows that live detection adds to it.
 
-Alerts live in a Parquet table (one folder; appends add files).  An alert
-id is derived from its durable key ``(model_name, ip, time_window)`` with
-``xxhash64``, so re-sending the same alert yields the same id and readers can
-drop repeats; ``created_at`` is the write time.
+An alert's id is derived from its durable key, the run, model, client and
+window, so re-sending the same alert yields the same id and readers can drop
+repeats; ``created_at`` is the write time.
 """
 
 from __future__ import annotations
@@ -11,17 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ALERT_COLUMNS = (
-    "id",
-    "ip",
-    "time_window",
-    "requests_per_window",
-    "failed_logins",
-    "model_name",
-    "created_at",
-)
-
-
 def read_alerts(alerts: DataFrame) -> DataFrame:
     """All alert rows with ``model_name`` defaulted to ``unknown``; repeats stay."""
     return alerts.select(
@@ -35,31 +23,14 @@ def read_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def alert_rows(anomalies: DataFrame, model_name: str | None = None) -> DataFrame:
-    """Alert-table rows for detected anomalies (ip, window, counts, model).
-
-    ``anomalies`` has ``ip``, ``window``, ``requests_per_window``,
-    ``failed_logins`` and, unless ``model_name`` is given, ``model``.
-    """
-    model = F.lit(model_name) if model_name is not None else F.col("model")
+def alert_rows(anomalies: DataFrame) -> DataFrame:
+    """Alert-table rows for detected anomalies (run_id, ip, window, counts and model), tagged with their run."""
     staged = anomalies.select(
-        F.col("ip"),
+        "run_id",
+        "ip",
         F.col("window").cast("long").alias("time_window"),
         F.col("requests_per_window").cast("int"),
         F.col("failed_logins").cast("int"),
-        model.alias("model_name"),
+        F.col("model").alias("model_name"),
     )
-    return staged.select(
-        F.xxhash64("model_name", "ip", "time_window").alias("id"),
-        "ip",
-        "time_window",
-        "requests_per_window",
-        "failed_logins",
-        "model_name",
-        F.current_timestamp().alias("created_at"),
-    )
-
-
-def write_alerts(alerts: DataFrame, table_path: str) -> None:
-    """Append alert rows to the Parquet alert table at ``table_path``."""
-    alerts.select(*ALERT_COLUMNS).write.mode("append").parquet(table_path)
+    return staged.withColumns({"id": F.xxhash64("run_id", "model_name", "ip", "time_window"), "created_at": F.current_timestamp()})

@@ -8,7 +8,7 @@ import pytest
 from loglens.constants import FEATURE_COLUMNS
 from loglens.operators.detectors.forest import isolation_forest_scores
 from loglens.operators.detectors.lof import lof_scores
-from loglens.operators.detectors import svm
+from loglens.operators.detectors import lof, svm
 from loglens.operators.detectors.svm import ocsvm_scores, solve_one_class
 from loglens.operators.detectors.vectors import with_row_vector_id
 
@@ -116,3 +116,19 @@ def test_decomposed_dual_reaches_the_same_optimum(spark, monkeypatch):
     assert parts.keys() == whole.keys()
     assert max(abs(parts[k] - whole[k]) for k in whole) < 5e-3
     assert all(parts[k] == pytest.approx(whole[k], abs=1e-9) for k in whole if k[0] == 2)
+
+
+def test_lof_ties_and_skipped_blocks(spark, monkeypatch):
+    """On a grid most distances tie; the smaller vector is nearer, and few pairs of blocks are compared."""
+    rng = np.random.default_rng(3)
+    x = np.zeros((600, 13))
+    x[:, 0], x[:, 1] = rng.integers(0, 2000, 600), rng.integers(0, 3, 600)
+    rows = np.lexsort(x.T[::-1])
+    x = x[rows]  # in ascending order, so that a stable sort takes the smaller of two equally near rows first
+    compared = []
+    monkeypatch.setattr(lof, "_far_apart", lambda *args, f=lof._far_apart: compared.append(f(*args)) or compared[-1])
+    frame = _frame(spark, x, [True] * 600)
+    scores = _by_row(spark, frame, lof_scores(frame, ["run_id"], block=20))
+    expect, offset = brute_lof(x, x, 20)
+    assert max(abs(scores[i].raw - expect[i]) for i in range(600)) < 1e-6
+    assert compared[0].count() < 30 * 29 / 3
