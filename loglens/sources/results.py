@@ -41,7 +41,7 @@ def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str], nam
     # Records of one file are read in order, so the first one is the header.
     every = reader.csv(path, header=False).select(file, F.monotonically_increasing_id().alias("at"), cells)
     headers = every.groupBy("file").agg(F.min_by("cells", "at").alias("names"))
-    headers = headers.select("file", F.transform("names", lambda n: F.trim(F.replace(n, F.lit("﻿"), F.lit("")))).alias("names"))
+    headers = headers.select("file", F.transform("names", lambda n: F.trim(F.replace(n, F.lit("\ufeff"), F.lit("")))).alias("names"))
     rows = reader.csv(path, header=True).select(file, cells).join(headers.where(F.array_contains("names", required)), "file")
 
     def cell(name: str) -> Column:

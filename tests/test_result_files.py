@@ -21,7 +21,7 @@ def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
         tmp_path,
         {
             "a/one.csv": "model,precision,recall,f1\nlof,0.1,0.2,0.3\n",
-            "a/two.csv": "﻿model,f1,precision\nocsvm,0.9,0.8\n",
+            "a/two.csv": "\ufeffmodel,f1,precision\nocsvm,0.9,0.8\n",
             "b/three.csv": 'extra,f1, model \n"x, y",nan,"odd ""name""\r\nin two lines"\n,"1e-1",""\n7\n',
             "b/four.csv": "f1,precision\n0.5,0.5\n",
             "b/five.csv": "",
