@@ -21,6 +21,9 @@ CONTEXT_BONUS = 0.4
 #: What stands between the members of a list; they share the context of the first.
 LIST_GAP = r"^[^\p{L}\p{N}]*+(?:(?:and|or)[^\p{L}\p{N}]++)?$"
 
+#: Matches of a text that are gathered at a time.
+SLICE = 100
+
 #: Countries by the length of their international bank account numbers.
 ACCOUNT_LENGTHS = {
     15: "NO",
@@ -132,26 +135,63 @@ BASE_KINDS = ["email", "ip", "card", "phone"]
 SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _slices(items: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(SLICE))
+    return F.transform(starts, lambda at: F.slice(items, at, F.lit(SLICE)))
+
+
+def _walk(items: Column, first: dict[str, Column], row: str, step: Callable[[Column, Column], tuple[dict[str, Column], Column, Column]]) -> Column:
+    """Go through ``items`` in order and return the rows of type ``row`` that ``step`` gives on the way.
+
+    ``step`` takes the state, which begins as ``first``, and an item; it
+    returns the next state, a row, and whether to keep that row.  A fold copies
+    all it has gathered at every step.  So a first pass only finds the state in
+    which each slice of items begins, and a second one gathers the rows of each
+    slice by itself: a text with many matches takes time in proportion to them.
+    """
+
+    def state(columns: dict[str, Column], *more: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in columns.items()], *more)
+
+    def gather(done: Column, item: Column) -> Column:
+        columns, new, keep = step(done, item)
+        return state(columns, F.when(keep, F.concat(done["rows"], F.array(new))).otherwise(done["rows"]).alias("rows"))
+
+    def rows_of(part: Column, start: Column) -> Column:
+        nothing = F.expr(f"cast(array() as array<{row}>)").alias("rows")
+        return F.aggregate(part, state({name: start[name] for name in first}, nothing), gather, lambda done: done["rows"])
+
+    def rows(parts: Column) -> Column:
+        starts = F.aggregate(
+            F.slice(parts, F.lit(1), F.size(parts) - 1),
+            F.array(state(first)),
+            lambda done, part: F.concat(done, F.array(F.aggregate(part, F.element_at(done, -1), lambda now, item: state(step(now, item)[0])))),
+        )
+        return F.flatten(F.zip_with(parts, starts, rows_of))
+
+    return _once(_once(items, _slices), rows)
+
+
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """All confirmed spans of one kind, in order."""
     found = F.arrays_zip(
         F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value")
     )
 
-    def step(done: Column, x: Column) -> Column:
+    def step(done: Column, x: Column) -> tuple[dict[str, Column], Column, Column]:
         start = done["at"] + F.length(x["gap"])
         before = F.right(F.concat(done["near"], done["value"], x["gap"]), F.lit(CONTEXT_CHARS))
         near = F.when((done["value"] != "") & x["gap"].rlike(LIST_GAP), done["near"]).otherwise(before)
+        value = F.coalesce(x["value"], F.lit(""))
         span = F.struct(start.alias("start"), x["value"].alias("value"), near.alias("near"))
-        return F.struct(
-            (start + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-            near.alias("near"),
-            F.coalesce(x["value"], F.lit("")).alias("value"),
-            F.when(x["value"].isNotNull(), F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"),
-        )
+        return {"at": start + F.length(value), "near": near, "value": value}, span, x["value"].isNotNull()
 
-    nothing = F.expr("cast(array() as array<struct<start:int,value:string,near:string>>)")
-    walked = F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("near"), F.lit("").alias("value"), nothing.alias("spans")), step)["spans"]
+    walked = _walk(found, {"at": F.lit(0), "near": F.lit(""), "value": F.lit("")}, "struct<start:int,value:string,near:string>", step)
     scored = F.transform(
         F.filter(walked, lambda s: kind.valid(s["value"])),
         lambda s: F.struct(
@@ -214,17 +254,25 @@ def redact(docs: DataFrame, text_col: str = "text", length_col: str | None = Non
     """
     found = with_personal_data(docs, text_col, "_found")
     text = F.col(text_col)
-    done = F.aggregate(
-        "_found",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda a, s: F.struct(
-            F.greatest(a["at"], s["end"]).alias("at"),
-            F.when(s["start"] < a["at"], a["out"])
-            .otherwise(F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]")))
-            .alias("out"),
-        ),
-        lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))),
-    )
+
+    def step(done: Column, s: Column) -> tuple[dict[str, Column], Column, Column]:
+        piece = F.struct(done["at"].alias("at"), s["start"].alias("end"), s["kind"].alias("kind"))
+        return {"at": F.greatest(done["at"], s["end"])}, piece, s["start"] >= done["at"]
+
+    def joined(pieces: Column) -> Column:
+        """The text of a slice of pieces; each is looked up in the slice's own stretch, not in the whole text."""
+        first = pieces[0]["at"]
+        stretch = F.substring(text, first + 1, F.element_at(pieces, -1)["end"] - first)
+
+        def piece(t: Column, p: Column) -> Column:
+            return F.concat(F.substring(t, p["at"] - first + 1, p["end"] - p["at"]), F.lit("["), F.upper(p["kind"]), F.lit("]"))
+
+        return _once(stretch, lambda t: F.array_join(F.transform(pieces, lambda p: piece(t, p)), ""))
+
+    kept = _walk(F.col("_found"), {"at": F.lit(0)}, "struct<at:int,end:int,kind:string>", step)
+    start = _once(kept, lambda pieces: F.array_join(F.transform(_slices(pieces), joined), ""))
+    rest = F.array_max(F.transform("_found", lambda s: s["end"]))
+    done = F.concat(start, F.substring(text, rest + 1, F.length(text)))
     out = found.withColumn("_clean", F.when(F.size("_found") > 0, done))
     changed = {text_col: F.coalesce("_clean", text_col)}
     if length_col:

@@ -86,3 +86,14 @@ def test_redaction(spark):
         (3, None, None),
     ]
     assert redact(docs.limit(0)).count() == 0
+
+
+def test_very_many_matches(spark):
+    """A megabyte of made-up addresses, in many slices, with the same result as its parts alone."""
+    line = "é a.b@cd.ef, +1 555 010 0199; "
+    many = 33_000
+    docs = spark.createDataFrame([(line * many,), (line,)], "text string")
+    long, short = [r.text for r in redact(docs).collect()]
+    assert short == "é [EMAIL], [PHONE]; " and long == short * many
+    whole, one = (r.personal_data for r in with_personal_data(docs).collect())
+    assert [(s.start, s.end, s.kind) for s in whole[-2:]] == [(s.start + len(line) * (many - 1), s.end + len(line) * (many - 1), s.kind) for s in one]
