@@ -42,7 +42,9 @@ def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str], nam
     every = reader.csv(path, header=False).select(file, F.monotonically_increasing_id().alias("at"), cells)
     headers = every.groupBy("file").agg(F.min_by("cells", "at").alias("names"))
     headers = headers.select("file", F.transform("names", lambda n: F.trim(F.replace(n, F.lit("\ufeff"), F.lit("")))).alias("names"))
-    rows = reader.csv(path, header=True).select(file, cells).join(headers.where(F.array_contains("names", required)), "file")
+    rows = reader.csv(path, header=True).select(file, cells)
+    # Compressed, rows look small enough to be copied to every task, which would leave the join to the few tasks of the headers.
+    rows = rows.join(headers.where(F.array_contains("names", required)).hint("merge"), "file")
 
     def cell(name: str) -> Column:
         return F.get("cells", F.array_position("names", F.lit(name)) - 1).alias(name)

@@ -55,3 +55,10 @@ def test_archive_of_run_files(spark, tmp_path):
     points = spark.read.parquet(f"{out}/roc").orderBy("point_index").collect()
     assert [(p.scenario, p.run, p.x, p.y, p.area) for p in points] == [("slow+brute force", 7, x, y, 0.75) for x, y in ((0, 0), (0.5, None), (1, 1))]
     assert spark.read.parquet(f"{out}/all_runs").count() == 2
+
+
+def test_rows_of_files_are_not_copied_to_every_task(spark, tmp_path):
+    (tmp_path / "run_1_roc_curve_data.csv").write_text("model,fpr\nlof,0.5\n")
+    rows = results.read_csv_by_name(spark, str(tmp_path), ["fpr", "model"])
+    assert [(r.fpr, r.model) for r in rows.collect()] == [("0.5", "lof")]
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
