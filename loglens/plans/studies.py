@@ -14,7 +14,7 @@ from loglens.operators import validation as val
 from loglens.plans import detection, offline, traffic
 from loglens.session import materialize, work_path
 from loglens.sources import archive
-from loglens.sources.tables import path_exists, read_table, write_table, written
+from loglens.sources.tables import dealt, path_exists, read_table, write_table, written
 
 SCORED = ("run_id", "ip", "window", "model", "y_true", "score", "y_pred")
 RUN = ("scenario", "run", "run_id")
@@ -72,8 +72,8 @@ def _evaluate(spark: SparkSession, data_dir: str, runs: DataFrame, out: str) ->
         "comparison": ev.comparison_rows(scored, info, sweep=sweep).join(runs.select("run_id", "seed"), "run_id"),
     }
     for name, rows in results.items():
-        tagged = rows.join(runs.select(*RUN), "run_id").repartition(*RUN)
-        write_table(tagged, f"{out}/{name}", RUN, dynamic=True)
+        tagged = rows.join(runs.select(*RUN), "run_id")
+        write_table(dealt(tagged, *RUN), f"{out}/{name}", RUN, dynamic=True)
 
 
 def _archived(spark: SparkSession, path: str, schema: str) -> DataFrame:
