@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
+from loglens.operators.detectors.forest import fit_isolation_forest
+from loglens.operators.features import window_features
 from loglens.plans import detection
+from loglens.sources.access_lines import ingest_access_lines, parse_lines
 
 
 def test_all_detectors_share_one_pass_over_the_lines(spark, sf_small, monkeypatch):
@@ -11,3 +16,25 @@ def test_all_detectors_share_one_pass_over_the_lines(spark, sf_small, monkeypatc
     flagged = detection.apply_threshold(spark, sf_small, ["isolation_forest", "lof"])
     assert flagged.where("score < threshold").isEmpty()
     assert len(passes) == 1
+
+
+def test_numbers_of_a_line_are_read_once(spark):
+    """A made-up line with a null address is valid, one without the key is not; each number is checked at one place of the plan."""
+    whole = {"time": "5", "ip": None, "endpoint": "/", "status": "ok", "status_code": "200.0"}
+    texts = ["\ufeff" + json.dumps(whole), json.dumps({k: v for k, v in whole.items() if k != "ip"}), json.dumps(whole) + " x", None]
+    lines = spark.createDataFrame([(1, i, text) for i, text in enumerate(texts)], "run_id long, line_no long, line string")
+    assert [(r.time, r.status_code, r.is_valid) for r in parse_lines(lines).orderBy("line_no").collect()] == [
+        (5.0, 200, True), (5.0, 200, False), (None, None, False), (None, None, False)
+    ]
+    plan = window_features(ingest_access_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
+
+
+def test_a_row_goes_to_its_forest_once(spark):
+    """All trees of a small run use every row; the rows still reach the task that grows them only once."""
+    rows = [(1, f"c{i}", i, float(i), float(i % 7), True) for i in range(60)]
+    frame = spark.createDataFrame(rows, "run_id long, ip string, window long, a double, b double, is_train boolean")
+    forest = fit_isolation_forest(frame, trees=20, features=["a", "b"])
+    assert "explode" not in forest._jdf.queryExecution().optimizedPlan().toString()
+    fitted = forest.first()
+    assert (fitted.psi, fitted.trees) == (60, 20) and max(fitted.feature) == 1
