@@ -12,6 +12,7 @@ import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ SHARD_TOKENS = 1 << 20
 # The first ``missing`` documents of a shard have no id; ``before`` counts the tokens of earlier shards of its part.
 SHARD_SCHEMA = "part int, shard int, missing int, doc_ids array<long>, lengths array<long>, before long, n_tokens long, tokens binary"
 # Made-up words by which a tokenizer is judged: cases, accents, marks, digits and white space.
-PROBES = ["Hello hello, HELLO.", "It's x-ray no. 42, a_b (c)", "Éte\u0301 Straße Ωmega Да, да.", "one\ttwo\n\n three  four ", "漢字 ١٢ 🙂.", "...a..b"]
+PROBES = ["Hello hello, HELLO.", "It's x-ray no. 42, a_b (c)", "Éte\u0301 Straße Ωmega Да, да.", "one\ttwo\n\n three  four ", "漢字 ١٢ 🙂.", "...a..b", "Dogs' (so?!) say&&& \"no\";"]
 
 
 def _split(text: str) -> list[str]:
@@ -34,12 +35,12 @@ def _split(text: str) -> list[str]:
 
 
 def _simplify(word: str) -> tuple[str, ...]:
-    """Letters in lower case, and apart from a comma or full stop after them."""
-    letters = word[:-1] if word[-1:] in (".", ",") else word
+    """Letters in lower case, and apart from the marks after them."""
+    letters = word.rstrip(punctuation)
     # These two letters change with their neighbours or into several characters.
     if not letters.isalpha() or "Σ" in letters or "İ" in letters:
         return (word,)
-    return (letters.lower(), word[-1]) if len(letters) < len(word) else (letters.lower(),)
+    return (letters.lower(), word[len(letters) :]) if len(letters) < len(word) else (letters.lower(),)
 
 
 @lru_cache(maxsize=2)

@@ -46,29 +46,29 @@ class WordEncoder:
         try:
             found = b"".join(ids)
         except TypeError:  # some words are new
-            new = {word for word, known in zip(words, ids, strict=True) if known is None}
+            new = [i for i, known in enumerate(ids) if known is None]
             if self._held > self._cache_bytes // 2:
                 self._known, self._older, self._held = {}, self._known, 0
-                new = set(words)
-            self._learn(new)
-            found = b"".join(map(self._known.__getitem__, words))
+            self._learn({words[i] for i in new})
+            for i in new:
+                ids[i] = self._known[words[i]]
+            found = b"".join(ids)
         return np.frombuffer(found, dtype="u4")
 
     def _learn(self, words: set[str]) -> None:
-        for word in words & self._older.keys():
-            self._keep(word, self._older[word])
-        parts = {word: self._simplify(word) for word in words if word not in self._known}
-        wanted = {part for some in parts.values() for part in some if part not in self._known}
-        for word in wanted & self._older.keys():
-            self._keep(word, self._older[word])
-        new = [word for word in wanted if word not in self._known]
+        learned = self._remembered(words)
+        parts = {word: self._simplify(word) for word in words if word not in learned}
+        wanted = {part for some in parts.values() for part in some if part not in self._known and part not in learned}
+        learned |= self._remembered(wanted)
+        new = [part for part in wanted if part not in learned]
         if new:
-            for word, ids in zip(new, self._encode_words(new), strict=True):
-                self._keep(word, array("I", ids).tobytes())
-        for word, some in parts.items():
-            if word not in self._known:
-                self._keep(word, b"".join(map(self._known.__getitem__, some)))
+            learned |= {part: array("I", ids).tobytes() for part, ids in zip(new, self._encode_words(new), strict=True)}
+        self._known |= learned
+        joined = {word: b"".join([self._known[part] for part in some]) for word, some in parts.items() if word not in learned}
+        self._known |= joined
+        for some in (learned, joined):
+            self._held += sum(map(sys.getsizeof, some)) + sum(map(sys.getsizeof, some.values())) + ENTRY_BYTES * len(some)
 
-    def _keep(self, word: str, ids: bytes) -> None:
-        self._known[word] = ids
-        self._held += sys.getsizeof(word) + sys.getsizeof(ids) + ENTRY_BYTES
+    def _remembered(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of those words that were known before the memory was last full."""
+        return {word: self._older[word] for word in words & self._older.keys()} if self._older else {}

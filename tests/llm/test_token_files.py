@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from loglens.llm import token_files, wavelet
+from loglens.llm.words import WordEncoder
 
 tokenizers = pytest.importorskip("tokenizers")
 
@@ -28,6 +29,22 @@ def test_wavelet_queries(length, planes, top):
         wavelet.pack(np.array([1 << planes]), planes)
 
 
+def test_words_with_marks_after_them_share_their_letters():
+    """Even when the memory is so small that words are forgotten all the time."""
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words)
+        return [[len(word), ord(word[0])] for word in words]
+
+    assert list(WordEncoder(str.split, encode, token_files._simplify).encode("Wow!!! wow, wow?! WOW")) == [3, 119, 3, 33, 3, 119, 1, 44, 3, 119, 2, 63, 3, 119]
+    assert sorted(encoded) == sorted(["wow", "!!!", ",", "?!"])
+    small, large = (WordEncoder(str.split, encode, token_files._simplify, cache_bytes=size) for size in (400, 1 << 20))
+    for i in range(60):
+        text = f"red{'a' * (i % 7)}, blue{'b' * (i % 5)}!! red green"
+        assert small.encode(text).tolist() == large.encode(text).tolist()
+
+
 def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     random.seed(12)
