@@ -27,9 +27,10 @@ def pack(ids: np.ndarray, planes: int) -> bytes:
         bits = np.pad(bits, (0, -len(bits) % (STRIDE // 8)))
         per_block = np.bitwise_count(bits.view("<u8")).reshape(-1, STRIDE // 64).sum(axis=1, dtype=np.uint32)
         body += [np.concatenate([[0], np.cumsum(per_block)]).astype("<u4").tobytes(), bits.tobytes()]
-        low = x[~ones]
+        # For scattered bits this takes half the time of indexing with the mask.
+        low = x.compress(~ones)
         zeros.append(len(low))
-        x = np.concatenate([low, x[ones]])
+        x = np.concatenate([low, x.compress(ones)])
     header = np.array([(len(ids), planes)], dtype=HEADER)
     return header.tobytes() + np.array(zeros, dtype="<u8").tobytes() + b"".join(body)
 
@@ -119,7 +120,7 @@ class WaveletMatrix:
         for level, bit in reversed(list(self._steps())):
             ones = np.unpackbits(self._levels[level][1], count=self._length, bitorder="little").view(bool)
             up = np.empty_like(x)
-            up[~ones] = x[: self._zeros[level]]
-            up[ones] = x[self._zeros[level] :] | x.dtype.type(1 << bit)
+            up[np.flatnonzero(~ones)] = x[: self._zeros[level]]
+            up[np.flatnonzero(ones)] = x[self._zeros[level] :] | x.dtype.type(1 << bit)
             x = up
         return x

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -29,6 +30,25 @@ def test_wavelet_queries(length, planes, top):
         wavelet.pack(np.array([1 << planes]), planes)
 
 
+def test_packing_takes_less_time_than_partitioning_by_masks():
+    """For ids in no order, whose bits are scattered; the best of several runs counts."""
+    ids = np.random.default_rng(3).integers(0, 1 << 16, 1 << 20).astype("u2")
+
+    def by_masks():
+        x = ids
+        for bit in reversed(range(16)):
+            ones = (x & x.dtype.type(1 << bit)) != 0
+            x = np.concatenate([x[~ones], x[ones]])
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    packing, masking = zip(*[(seconds(lambda: wavelet.pack(ids, 16)), seconds(by_masks)) for _ in range(7)], strict=True)
+    assert min(packing) < min(masking)
+
+
 def test_words_with_marks_after_them_share_their_letters():
     """Even when the memory is so small that words are forgotten all the time."""
     encoded = []
