@@ -9,42 +9,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.constants import COMPARISON_COLUMNS
 from loglens.functions.scalars import lenient_double, lenient_long
+from loglens.session import materialize
 from loglens.sources.archive import typed_comparisons
 
 # Columns of a file that are looked at; result files have at most 22.
 MAX_COLUMNS = 64
+CELLS = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
 # Reads and writes quotes, line ends and blanks inside cells unchanged, and tells empty text from null.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 RUN_FILE = r"/([^/]+)/run_([0-9]+)_[^/]*$"
 CURVE_FILES = {"roc": ("run_*_roc_curve_data.csv", "fpr", "tpr", "roc_auc"), "pr": ("run_*_pr_curve_data.csv", "recall", "precision", "pr_auc")}
 
 
+def _headers(reader: DataFrameReader, path: str, cell_options: dict[str, str]) -> DataFrame:
+    """Rows (file, names): the cells of each file's first record, the only one that is split into cells.
+
+    With a single column asked for, Spark gives any record that has more cells as text in ``record``.
+    """
+    records = reader.schema("cell string, record string").csv(path, header=False, columnNameOfCorruptRecord="record")
+    # Records of one file are read in order, so the first one is the header.
+    first = records.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), F.struct("cell", "record").alias("first"))
+    first = first.groupBy("file").agg(F.min_by("first", "at").alias("first"))
+    split = first.select("file", "first", F.from_csv("first.record", CELLS, cell_options).alias("cells"))
+    names = F.when(F.col("first.record").isNull(), F.array("first.cell")).otherwise(F.array(*[f"cells.c{i}" for i in range(MAX_COLUMNS)]))
+    return split.select("file", F.transform(names, lambda n: F.trim(F.replace(n, F.lit("\ufeff"), F.lit("")))).alias("names"))
+
+
 def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str], name_pattern: str | None = None, required: str = "model") -> DataFrame:
     """Rows (file, columns...) of a CSV file or of all files below a folder, every cell as text.
 
     A column that a file lacks is null in its rows.  Files without a column
     ``required`` are skipped, as are empty and unreadable ones.
     ``name_pattern`` chooses files by their name, such as ``run_*.csv``.
+    The headers are read at once and kept in the checkpoint folder.
     """
-    reader = spark.read.schema(", ".join(f"c{i} string" for i in range(MAX_COLUMNS))).options(**CSV_OPTIONS)
     # Unquoted emptiness is null; no cell can hold this mark otherwise.
-    reader = reader.options(nullValue="\x00null", recursiveFileLookup="true", ignoreCorruptFiles="true")
+    cell_options = CSV_OPTIONS | {"nullValue": "\x00null"}
+    reader = spark.read.options(**cell_options).options(recursiveFileLookup="true", ignoreCorruptFiles="true")
     if name_pattern:
         reader = reader.option("pathGlobFilter", name_pattern)
-    cells = F.array(*[f"c{i}" for i in range(MAX_COLUMNS)]).alias("cells")
-    file = F.col("_metadata.file_path").alias("file")
-    # Records of one file are read in order, so the first one is the header.
-    every = reader.csv(path, header=False).select(file, F.monotonically_increasing_id().alias("at"), cells)
-    headers = every.groupBy("file").agg(F.min_by("cells", "at").alias("names"))
-    headers = headers.select("file", F.transform("names", lambda n: F.trim(F.replace(n, F.lit("\ufeff"), F.lit("")))).alias("names"))
-    rows = reader.csv(path, header=True).select(file, cells)
+    # Chosen after they are kept: a filter before that would split each header many times.
+    headers = materialize(_headers(reader, path, cell_options)).where(F.array_contains("names", required))
+    # Spark takes long over cells that a record lacks, so none are asked for behind the last column that is wanted.
+    last = F.greatest(F.lit(1), *[F.array_position("names", F.lit(c)) for c in columns])
+    width = headers.agg(F.max(last)).first()[0] or 1
+    rows = reader.schema(CELLS).csv(path, header=True).select(F.col("_metadata.file_path").alias("file"), F.array(*[f"c{i}" for i in range(width)]).alias("cells"))
     # Compressed, rows look small enough to be copied to every task, which would leave the join to the few tasks of the headers.
-    rows = rows.join(headers.where(F.array_contains("names", required)).hint("merge"), "file")
+    rows = rows.join(headers.hint("merge"), "file")
 
     def cell(name: str) -> Column:
         return F.get("cells", F.array_position("names", F.lit(name)) - 1).alias(name)

@@ -33,6 +33,34 @@ def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
     assert {r.true_negatives for r in rows} == {None}
 
 
+def test_odd_headers(spark, tmp_path):
+    wide = ",".join(f"x{i}" for i in range(62))
+    folder = _archive(
+        tmp_path,
+        {
+            "windows.csv": "\r\n\r\nf1,model\r\n1,a\r\n\r\n2,b\r\n",
+            "old_mac.csv": "f1,model\r3,c\r4\r",
+            "lines.csv": '"two\nlines, one ""name""",model,"f1"\nx,d,5\n',
+            "one.csv": "model\ne\n",
+            "quoted.csv": '"model,f1"\nlost,6\n',
+            "twice.csv": "model,model,f1\nf,lost,7\n",
+            "widest.csv": f"{wide},model,f1,recall\n{wide},g,8,9\nshort,row\n",
+            "header_only.csv": "model,f1\n",
+        },
+    )
+    rows = results.read_csv_by_name(spark, folder, ["model", "f1", "recall"]).collect()
+    cells = [("a", "1"), ("b", "2"), ("c", "3"), (None, "4"), ("d", "5"), ("e", None), ("f", "7"), (None, None)]
+    assert sorted((tuple(r)[1:] for r in rows), key=str) == sorted([*((*c, None) for c in cells), ("g", "8", None)], key=str)
+
+
+def test_only_cells_up_to_the_last_wanted_column_are_read(spark, tmp_path):
+    folder = _archive(tmp_path, {"a.csv": "model,f1,recall,extra\nlof,1,2,3\n", "b.csv": "f1,model\n4,svm\n"})
+    rows = results.read_csv_by_name(spark, folder, ["model", "recall"])
+    assert sorted(tuple(r)[1:] for r in rows.collect()) == [("lof", "2"), ("svm", None)]
+    scan = next(line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan csv" in line)
+    assert "c2:string" in scan and "c3:string" not in scan
+
+
 def test_archive_of_run_files(spark, tmp_path):
     folder = _archive(
         tmp_path / "in",
