op10_simhash_near_dedup: compare only fingerprints with close bit counts

Symptom: near-duplicate search over 0.51 GB of documents spent more task time on comparing fingerprints than on computing them: 206 against 165 task seconds.
Evidence: nearly every pair of tiles lies within reach, and then each of 8,192 fingerprints was compared with all 8,192 others, although the bit counts of their parts already rule most of them out.
Fix: each tile is compared 64 fingerprints at a time, and only with those of the other tile whose part counts are close enough. Links of a tile pair are joined before they leave the task, and less memory is held at a time.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 608 -> 425 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 16652 -> 2820 s, shuffle 3.27 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 409 -> 35 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 476 -> 282 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -26,8 +26,8 @@ MAX_DISTANCE = 4
 SEED = 42
 PARTS = 4
 TILE = 8192
-# Rows of one comparison held at a time: 512 x 8192 words of 8 bytes are 32 MB.
-ROWS_AT_ONCE = 512
+# Fingerprints compared with a tile at a time: few, so that their counts are close and the words stay in the processor's cache.
+ROWS_AT_ONCE = 64
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -76,19 +76,34 @@ def _tiles(distinct: DataFrame) -> DataFrame:
     )
 
 
+def _part_counts(codes: np.ndarray) -> np.ndarray:
+    """The population count of each fingerprint's parts, a row per part."""
+    return np.ascontiguousarray(np.bitwise_count(codes.view("<u2").reshape(-1, PARTS)).T.astype("int8"))
+
+
 def _compare(max_distance: int):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for mine, theirs, same in zip(batch["l_codes"], batch["r_codes"], batch["left_seq"] == batch["right_seq"], strict=True):
                 a, b = np.frombuffer(mine, "<u8"), np.frombuffer(theirs, "<u8")
+                a_counts, b_counts, links = _part_counts(a), _part_counts(b), []
                 for start in range(0, len(a), ROWS_AT_ONCE):
-                    rows = a[start : start + ROWS_AT_ONCE]
-                    i, j = np.nonzero(np.bitwise_count(rows[:, None] ^ b[None, :]) <= max_distance)
+                    rows, counts = a[start : start + ROWS_AT_ONCE], a_counts[:, start : start + ROWS_AT_ONCE]
+                    # Neighbours in a tile have much the same counts, so their box rules out most of the other tile.
+                    low, high = counts.min(axis=1, keepdims=True), counts.max(axis=1, keepdims=True)
+                    gaps = np.maximum(np.maximum(low - b_counts, b_counts - high), 0).sum(axis=0, dtype="int8")
+                    near = np.flatnonzero(gaps <= max_distance)
+                    if not len(near):
+                        continue
+                    i, j = np.divmod(np.flatnonzero(np.bitwise_count(rows[:, None] ^ b[near]) <= max_distance), len(near))
+                    j = near[j]
                     if same:
                         i, j = i[i + start < j], j[i + start < j]
                     if len(i):
-                        high, low = spanning_links(rows[i].view("<i8"), b[j].view("<i8"))
-                        yield pd.DataFrame({"a": high, "b": low})
+                        links.append(spanning_links(rows[i].view("<i8"), b[j].view("<i8")))
+                if links:
+                    ends = spanning_links(*map(np.concatenate, zip(*links, strict=True)))
+                    yield pd.DataFrame({"a": ends[0], "b": ends[1]})
 
     return compare
 

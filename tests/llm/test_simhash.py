@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -50,6 +53,26 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, texts, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g[1] for g in got.values()})
 
 
+def test_few_fingerprints_of_a_tile_are_compared_bit_by_bit(monkeypatch):
+    codes = np.random.default_rng(8).integers(0, 2**64, 4000, dtype="u8")
+    codes[:600:2] = codes[1:601:2] ^ np.uint64(0x8000000000000101)  # 300 pairs that differ in three bits
+    codes = np.array(sorted(codes.tolist(), key=lambda c: (*[(c >> 16 * i & 0xFFFF).bit_count() for i in range(4)], c)), dtype="u8")
+    monkeypatch.setattr(simhash, "ROWS_AT_ONCE", 8)  # in proportion to the small tile
+    compared = []
+
+    def counted(values):
+        compared.append(values.size if values.dtype == np.uint64 else 0)
+        return np.bitwise_count(values)
+
+    monkeypatch.setattr(simhash, "np", SimpleNamespace(**vars(np) | {"bitwise_count": counted}))
+    tile = pd.DataFrame({"l_codes": [codes.tobytes()], "r_codes": [codes.tobytes()], "left_seq": [0], "right_seq": [0]})
+    links = pd.concat(simhash._compare(4)([tile])).astype("uint64")
+    distances = np.bitwise_count(codes[:, None] ^ codes[None, :])
+    want = {tuple(sorted(codes[[i, j]].tolist())) for i, j in np.argwhere(distances <= 4).tolist() if i < j}
+    assert len(want) >= 300 and {tuple(sorted(p)) for p in links.to_numpy().tolist()} == want
+    assert sum(compared) < len(codes) ** 2 / 2
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "one text here"), (1, "one text here"), (None, "one text here"), (None, "quite another text there")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
