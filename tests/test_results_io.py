@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from loglens.constants import COMPARISON_COLUMNS
 from loglens.plans import reports
 from loglens.sources.results import read_archived_curves, read_comparison_csv
 from loglens.sources.tables import write_table
@@ -42,3 +43,19 @@ def test_archive_partitions_replace_only_their_own(spark, sf_small):
     assert after.where((F.col("scenario") == first.scenario) & (F.col("run") == first.run)).count() == 1
     others = sum(v for (s, r, k), v in total.items() if k == "comparison" and (s, r) != (first.scenario, first.run))
     assert after.where(~((F.col("scenario") == first.scenario) & (F.col("run") == first.run))).count() == others
+
+
+def test_run_folders_are_listed_in_few_tasks(spark, tmp_path):
+    runs = spark.range(40).selectExpr("id as run_id", "'burst' as scenario", "cast(id as int) as run", "id as seed", "current_timestamp() as started_at")
+    runs.write.parquet(f"{tmp_path}/run_manifest.parquet")
+    texts = {c: F.lit("1") for c in COMPARISON_COLUMNS}
+    runs.select("run_id").withColumns(texts).write.parquet(f"{tmp_path}/run_comparisons.parquet")
+    spark.sparkContext.setJobGroup("few folders", "few folders")
+    try:
+        assert reports.collect_runs(spark, str(tmp_path), f"{tmp_path}/out").count() == 40
+        status = spark.sparkContext.statusTracker()
+        stages = [s for job in status.getJobIdsForGroup("few folders") for s in status.getJobInfo(job).stageIds]
+        listed = [i.numTasks for s in stages if (i := status.getStageInfo(s)) and i.name.startswith("parquet")]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert listed and max(listed) <= spark.sparkContext.defaultParallelism
